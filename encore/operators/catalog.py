@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from encore.operators.indexing import dense_index
 
-_FILE_ORDER = F.struct("file_name", "line_no")
+
+
+def _file_order():
+    return F.struct("file_name", "line_no")
 
 
 def dedupe_ratings(rows: DataFrame) -> DataFrame:
@@ -21,7 +24,7 @@ def dedupe_ratings(rows: DataFrame) -> DataFrame:
 
     Output: user_id, track_id, rating, song, row_id.
     """
-    last = F.max_by(F.struct("rating", "song", "row_id"), _FILE_ORDER).alias("_last")
+    last = F.max_by(F.struct("rating", "song", "row_id"), _file_order()).alias("_last")
     return (rows.groupBy("user_id", "track_id").agg(last)
             .select("user_id", "track_id", "_last.rating", "_last.song", "_last.row_id"))
 
@@ -29,7 +32,7 @@ def dedupe_ratings(rows: DataFrame) -> DataFrame:
 def track_catalog(rows: DataFrame, keep: str = "first") -> DataFrame:
     """One label per track_id: the first (or last) row's song in file order."""
     pick = F.min_by if keep == "first" else F.max_by
-    return rows.groupBy("track_id").agg(pick("song", _FILE_ORDER).alias("song"))
+    return rows.groupBy("track_id").agg(pick("song", _file_order()).alias("song"))
 
 
 def first_seen_index(rows: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def first_seen_index(rows: DataFrame) -> DataFrame:
     """
     parts = []
     for kind, col in (("user", "user_id"), ("track", "track_id")):
-        first = rows.groupBy(col).agg(F.min(_FILE_ORDER).alias("_first"))
+        first = rows.groupBy(col).agg(F.min(_file_order()).alias("_first"))
         flat = first.select(F.col(col).alias("id"),
                             F.col("_first.file_name").alias("_file"),
                             F.col("_first.line_no").alias("_line"))
