@@ -216,3 +216,22 @@ def cell_scores(pairs: DataFrame, model: FactorModel) -> DataFrame:
     tracks = model.tracks.select(F.col("id").alias("track_id"), F.col("features").alias("_y"))
     return (pairs.join(users, "user_id").join(tracks, "track_id")
             .withColumn("score", dot(F.col("_x"), F.col("_y"))).drop("_x", "_y"))
+
+
+def model_rmse(ratings: DataFrame, users: DataFrame, tracks: DataFrame, rank: int,
+               stats: RatingStats | None = None) -> DataFrame:
+    """Training RMSE of given factor tables over every user x track cell (zeros unrated).
+
+    Uses the sufficient statistics: the rated cells' scores (one join per
+    side) and the two Gram matrices; the dense grid is never built.
+    Output: one row, rmse and n_cells.
+    """
+    spark = ratings.sparkSession
+    stats = stats or rating_stats(ratings)
+    model = FactorModel(users, tracks, rank)
+    scored = cell_scores(ratings.select("user_id", "track_id", "rating"), model)
+    cross = scored.agg(F.sum(F.col("rating") * F.col("score")).alias("c")).first()["c"] or 0.0
+    user_gram, _ = gram(users, rank)
+    track_gram, _ = gram(tracks, rank)
+    value = full_rmse(stats.sum_sq, float(cross), user_gram, track_gram, stats.n_users, stats.n_tracks)
+    return spark.createDataFrame([(value, stats.n_users * stats.n_tracks)], "rmse double, n_cells bigint")
