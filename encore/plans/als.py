@@ -187,3 +187,73 @@ def als_top_unseen(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
     ratings, model = _rank1(spark, tables_dir)
     best = recommend(model, ratings, track_positions(spark, tables_dir), n, exclude_rated=True)
     return best.select("user_id", "rank", "track_id", "score")
+
+
+# --- the objective the report states: weighted ALS on rated cells ------------
+
+WEIGHTED_REG = 0.05
+_INT_MAX = 2 ** 31 - 1
+
+
+def fit_weighted(train: DataFrame, rank: int = factorize.RANK, iterations: int = factorize.ITERATIONS,
+                 reg: float = WEIGHTED_REG, seed: int = SEED):
+    """Spark ML's explicit ALS: squared error on rated cells, penalty scaled by rating counts.
+
+    That scaling (each user's and track's penalty multiplied by its number
+    of ratings) is exactly the weighted objective; ids must fit in an int.
+    """
+    from pyspark.ml.recommendation import ALS
+
+    bounds = train.agg(F.min(F.least("user_id", "track_id")).alias("lo"),
+                       F.max(F.greatest("user_id", "track_id")).alias("hi")).first()
+    if bounds["lo"] is not None and (bounds["lo"] < 0 or bounds["hi"] > _INT_MAX):
+        raise ValueError("weighted ALS needs user and track ids in the int range")
+    data = train.select(F.col("user_id").cast("int").alias("user"),
+                        F.col("track_id").cast("int").alias("item"),
+                        F.col("rating").cast("float").alias("rating"))
+    estimator = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="user", itemCol="item",
+                    ratingCol="rating", implicitPrefs=False, nonnegative=False, seed=seed,
+                    coldStartStrategy="drop", checkpointInterval=5)
+    return estimator.fit(data)
+
+
+def weighted_predictions(model, pairs: DataFrame) -> DataFrame:
+    """Predictions for pairs whose user and track both have factors (others dropped)."""
+    data = pairs.select("user_id", "track_id",
+                        F.col("user_id").cast("int").alias("user"), F.col("track_id").cast("int").alias("item"))
+    return model.transform(data).select("user_id", "track_id", F.col("prediction").cast("double"))
+
+
+def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deduped = catalog.dedupe_ratings(scanned_ratings(spark, tables_dir))
+    return materialize(evaluate.train_test_split(deduped).select("user_id", "track_id", "rating", "is_train"))
+
+
+def als_weighted(spark: SparkSession, tables_dir: str, reg: float = WEIGHTED_REG,
+                 seed: int = SEED) -> DataFrame:
+    """Weighted ALS fitted on the training split; predictions for the test pairs it can score.
+
+    User and track factors are written to a workspace folder.
+    """
+    split = _split(spark, tables_dir)
+    model = fit_weighted(evaluate.training(split), reg=reg, seed=seed)
+    folder = workspace(spark, "weighted-als")
+    model.userFactors.write.parquet(f"{folder}/users")
+    model.itemFactors.write.parquet(f"{folder}/tracks")
+    return weighted_predictions(model, evaluate.testing(split))
+
+
+def model_comparison(spark: SparkSession, tables_dir: str, k: int = 20, reg: float = WEIGHTED_REG,
+                     seed: int = SEED) -> DataFrame:
+    """Hold-out RMSE and n of the neighbour model, the user-mean baseline and weighted ALS."""
+    from encore.plans import knn
+
+    split = _split(spark, tables_dir)
+    train, test = evaluate.training(split), evaluate.testing(split)
+    means = evaluate.user_means(train)
+    knn_row = (evaluate.knn_sweep(test, knn.neighbor_lists(train), train, means, [k])
+               .select(F.lit("knn").alias("model"), "rmse", "n"))
+    mean_row = evaluate.mean_baseline(test, means).select(F.lit("user_mean").alias("model"), "rmse", "n")
+    preds = weighted_predictions(fit_weighted(train, reg=reg, seed=seed), test)
+    als_row = evaluate.rmse(preds, test).select(F.lit("als_weighted").alias("model"), "rmse", "n")
+    return knn_row.unionByName(mean_row).unionByName(als_row)
