@@ -214,3 +214,15 @@ favourite AS (
 SELECT r.user_key, r.rank, r.track_key, f.user_genre, g.genre AS track_genre,
        f.user_genre = g.genre AS agrees
 FROM recs r LEFT JOIN favourite f USING (user_key) LEFT JOIN genre g USING (track_key)"""
+
+SERVE_KNN_REQUESTS_SQL = f"""WITH {_EXPORT_MODEL_2}, {scores_cte(2)}, {LAST_NAMES_CTE},
+ranked AS (
+  SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, track_id) AS rank,
+         track_id, score
+  FROM scores),
+reqs AS (
+  SELECT DISTINCT request_id, user_id, coalesce(n_tracks, 5) AS n
+  FROM rec_requests WHERE lower(trim(model)) = 'knn' AND user_id IS NOT NULL)
+SELECT q.request_id, CAST(r.rank AS INTEGER) AS rank, q.user_id, r.track_id, r.score, l.song
+FROM reqs q JOIN ranked r USING (user_id) LEFT JOIN last_names l USING (track_id)
+WHERE r.rank <= q.n"""

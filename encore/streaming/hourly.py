@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 
 def start_hourly_plays(spark: SparkSession, landing_dir: str, schema: T.StructType, output_dir: str,
@@ -32,5 +33,34 @@ def start_hourly_plays(spark: SparkSession, landing_dir: str, schema: T.StructTy
     return writer.start()
 
 
-def closed_hours(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select("window_start", "plays")
+def flush_open_hours(spark: SparkSession, landing_dir: str, schema: T.StructType,
+                     output_dir: str) -> None:
+    """At the end of a finite input, close the hours the watermark has not passed yet.
+
+    Append mode only emits an hour once the watermark passes its end, so the
+    last hours of a finished input stay open forever.  They are all the
+    hours after the last emitted one; each is counted once from the landed
+    files (a filter on ``played_at`` the Parquet scan pushes down) and
+    written beside the stream's output, replacing any earlier flush.
+    """
+    emitted = spark.read.parquet(output_dir)
+    last = emitted.agg(F.max("window_start").alias("m")).first()["m"]
+    plays = spark.read.schema(schema).parquet(landing_dir)
+    if last is not None:
+        plays = plays.where(F.col("played_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    open_hours = (plays.groupBy(F.window("played_at", "1 hour"))
+                  .agg(F.count(F.lit(1)).alias("plays"))
+                  .select(F.col("window.start").alias("window_start"), "plays"))
+    open_hours.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}_open")
+
+
+def closed_hours(spark: SparkSession, output_dir: str, include_flushed: bool = True) -> DataFrame:
+    """Hours emitted by the stream, plus the end-of-input flush when present."""
+    hours = spark.read.parquet(output_dir).select("window_start", "plays")
+    if include_flushed:
+        try:
+            flushed = spark.read.parquet(f"{output_dir.rstrip('/')}_open").select("window_start", "plays")
+            hours = hours.unionByName(flushed)
+        except AnalysisException:  # the input has not been finished yet
+            pass
+    return hours

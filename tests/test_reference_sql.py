@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from encore.plans import als, als_sql, knn, knn_sql, preparation, preparation_sql
+from encore.plans import als, als_sql, knn, knn_sql, preparation, preparation_sql, serving
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -55,6 +55,7 @@ CASES = [
     (knn.log_to_knn_top5, knn_sql.LOG_TO_KNN_TOP5_SQL),
     (knn.knn_sweep_from_log, knn_sql.KNN_SWEEP_FROM_LOG_SQL),
     (knn.taste_agreement, knn_sql.TASTE_AGREEMENT_SQL),
+    (serving.serve_knn_requests, knn_sql.SERVE_KNN_REQUESTS_SQL),
 ]
 
 
