@@ -172,36 +172,29 @@ def full_rmse(sum_sq: float, cross: float, user_gram: np.ndarray, track_gram: np
 
 
 def fit(ratings: DataFrame, initial_tracks: DataFrame, rank: int = RANK, reg: float = REG,
-        iterations: int = ITERATIONS, checkpoint_every: int = 2,
-        stats: RatingStats | None = None) -> FactorModel:
+        iterations: int = ITERATIONS, stats: RatingStats | None = None) -> FactorModel:
     """Alternate user and track steps a fixed number of times on all ratings.
 
     ``ratings`` (user_id, track_id, rating) should hold one rating per cell.
-    Each half-step's factors are persisted while the next step reads them,
-    and a reliable checkpoint every ``checkpoint_every`` iterations bounds
-    the lineage a lost executor would have to recompute.
+    Every half-step's factors are checkpointed to the reliable folder: the
+    next step's plan starts from those files, so plans stay the same size
+    across iterations and a lost executor never replays more than one
+    half-step.
     """
     stats = stats or rating_stats(ratings)
-    tracks = initial_tracks.persist()
+    tracks = materialize(initial_tracks)
     track_gram, _ = gram(tracks, rank)
     users = None
     history: list[float] = []
-    for it in range(1, iterations + 1):
-        new_users = half_step(ratings, tracks, track_gram, "user_id", "track_id",
-                              stats.n_users, stats.n_tracks, rank, reg).persist()
-        user_gram, _ = gram(new_users, rank)
-        new_tracks = half_step(ratings, new_users, user_gram, "track_id", "user_id",
-                               stats.n_tracks, stats.n_users, rank, reg, with_dot=True).persist()
-        track_gram, cross = gram(new_tracks, rank, "_rdot")
+    for _ in range(iterations):
+        users = materialize(half_step(ratings, tracks, track_gram, "user_id", "track_id",
+                                      stats.n_users, stats.n_tracks, rank, reg))
+        user_gram, _ = gram(users, rank)
+        tracks = materialize(half_step(ratings, users, user_gram, "track_id", "user_id",
+                                       stats.n_tracks, stats.n_users, rank, reg, with_dot=True))
+        track_gram, cross = gram(tracks, rank, "_rdot")
         history.append(full_rmse(stats.sum_sq, float(cross or 0.0), user_gram, track_gram,
                                  stats.n_users, stats.n_tracks))
-        if checkpoint_every and it % checkpoint_every == 0:
-            new_users = materialize(new_users)
-            new_tracks = materialize(new_tracks)
-        for old in (users, tracks):
-            if old is not None:
-                old.unpersist()
-        users, tracks = new_users, new_tracks
     return FactorModel(users, tracks.select("id", "features"), rank, history)
 
 

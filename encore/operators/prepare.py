@@ -38,10 +38,11 @@ def clean_plays(log: DataFrame, keep: tuple[str, ...] = ("played_at",)) -> DataF
     the ``keep`` columns.
     """
     complete = log.dropna(how="any", subset=list(REQUIRED_LOG_COLUMNS))
-    cleaned = complete.select(
-        "user_key", "track_key", *keep,
-        strip_non_ascii("track_name").alias("_track"),
-        strip_non_ascii("artist_name").alias("_artist"))
+    # The cleaned names come out of a generator, so the emptiness filter
+    # reads them instead of re-running the regex replacement below it.
+    names = F.struct(strip_non_ascii("track_name").alias("_track"),
+                     strip_non_ascii("artist_name").alias("_artist"))
+    cleaned = complete.select("user_key", "track_key", *keep, F.inline(F.array(names)))
     return (cleaned.where((F.col("_track") != "") & (F.col("_artist") != ""))
             .select("user_key", "track_key", song_label("_track", "_artist").alias("song"), *keep))
 

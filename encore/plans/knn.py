@@ -61,7 +61,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluate.training(train_test_split(spark, tables_dir))
+    return split_ratings(spark, tables_dir).train
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,12 +64,18 @@ def decode_field(raw: Column, tokens=MISSING_TOKENS) -> Column:
 
 
 def parse_log_lines(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
-    """Records of every line that is not blank and has at most six fields."""
-    parts = _fields(F.col("line"))
-    fields = [decode_field(F.get(parts, i), tokens).alias(name)
-              for i, name in enumerate(LISTEN_FIELDS)]
-    return (lines.where(reject_reason("line").isNull())
-            .select("source_file", F.col("line_no").cast("bigint").alias("line_no"), *fields))
+    """Records of every line that is not blank and has at most six fields.
+
+    Each line is split once; the decoded record comes out of a generator,
+    so filters on its fields stay above the parse instead of being pushed
+    below it and re-running the split for every reference.
+    """
+    split = (lines.where(reject_reason("line").isNull())
+             .select("source_file", F.col("line_no").cast("bigint").alias("line_no"),
+                     _fields(F.col("line")).alias("_parts")))
+    record = F.struct(*[decode_field(F.get(F.col("_parts"), i), tokens).alias(name)
+                        for i, name in enumerate(LISTEN_FIELDS)])
+    return split.select("source_file", "line_no", F.inline(F.array(record)))
 
 
 def log_line_rejects(lines: DataFrame) -> DataFrame:

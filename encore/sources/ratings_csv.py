@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.text import base10_int, unquote_field
+from encore.functions.text import base10_int
 
 # The header line the ratings writer emits: the unnamed index column, then
 # the song label, the play count, user id, track id and rating.
@@ -61,14 +61,40 @@ def line_kind(line: Column | str = "line") -> Column:
             .otherwise(F.lit(LINE_MALFORMED)))
 
 
+_FIELDS_DDL = ", ".join(f"f{i} STRING" for i in range(1, 7))
+# Decoding rules for a line already known to hold six well-formed fields:
+# double quotes, a doubled quote inside meaning one, nothing trimmed, and
+# an empty field kept as an empty string (the null marker never occurs).
+_CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def _is_data_line(line: Column) -> Column:
+    return (line != "") & (line != RATINGS_HEADER) & line.rlike(SIX_FIELD_LINE_PATTERN)
+
+
 def split_rating_lines(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Lines with exactly six CSV fields, decoded: file, line_no and f1..f6 as text."""
+    """Lines with exactly six CSV fields, decoded: file, line_no and f1..f6 as text.
+
+    One anchored regex checks the structure and ``from_csv`` decodes the
+    fields, once per line.  The decoded record comes out of a generator, so
+    filters on its fields stay above the parse instead of being pushed
+    below it and re-running it.
+    """
     line = F.col("line")
-    fields = [unquote_field(F.regexp_extract(line, SIX_FIELD_LINE_PATTERN, i + 1)).alias(f"f{i + 1}")
-              for i in range(6)]
-    return (lines.where((line != "") & (line != RATINGS_HEADER) & line.rlike(SIX_FIELD_LINE_PATTERN))
+    record = F.from_csv(line, _FIELDS_DDL, _CSV_OPTIONS)
+    return (lines.where(_is_data_line(line))
             .select(F.col(file_col).alias("file_name"),
-                    F.col("line_no").cast("bigint").alias("line_no"), *fields))
+                    F.col("line_no").cast("bigint").alias("line_no"),
+                    F.inline(F.array(record))))
 
 
 def scan_ratings(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
@@ -100,20 +126,22 @@ def scan_track_names(lines: DataFrame, file_col: str = "file_name") -> DataFrame
 
 
 def export_quality(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Per file: all lines, blank lines, header copies, kept ratings and the rest."""
+    """Per file: all lines, blank lines, header copies, kept ratings and the rest.
+
+    Two per-file aggregates (one over raw lines, one over kept rows), joined
+    on the file name; both are one row per file.
+    """
     line = F.col("line")
-    is_six = line.rlike(SIX_FIELD_LINE_PATTERN) & (line != "") & (line != RATINGS_HEADER)
-    f4, f5, f6 = (F.regexp_extract(line, SIX_FIELD_LINE_PATTERN, i) for i in (4, 5, 6))
-    kept = (is_six & base10_int(unquote_field(f4)).isNotNull()
-            & base10_int(unquote_field(f5)).isNotNull()
-            & base10_int(unquote_field(f6)).try_cast("int").isNotNull())
     counts = lines.groupBy(F.col(file_col).alias("file_name")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(line == "", 1)).alias("n_blank"),
-        F.count(F.when(line == RATINGS_HEADER, 1)).alias("n_header"),
-        F.count(F.when(kept, 1)).alias("n_kept"))
-    return counts.withColumn(
-        "n_rejected", F.col("n_lines") - F.col("n_blank") - F.col("n_header") - F.col("n_kept"))
+        F.count(F.when(line == RATINGS_HEADER, 1)).alias("n_header"))
+    kept = scan_ratings(lines, file_col).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_kept"))
+    return (counts.join(kept, "file_name", "left")
+            .select("file_name", "n_lines", "n_blank", "n_header",
+                    F.coalesce("n_kept", F.lit(0)).cast("bigint").alias("n_kept"))
+            .withColumn("n_rejected",
+                        F.col("n_lines") - F.col("n_blank") - F.col("n_header") - F.col("n_kept")))
 
 
 def write_ratings_csv(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
