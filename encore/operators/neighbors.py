@@ -55,7 +55,7 @@ def salted_track_join(left: DataFrame, right: DataFrame,
             .select("user_a", "user_b", "track_id", "rating_a", "rating_b"))
 
 
-def _active_users(train: DataFrame, min_ratings: int) -> DataFrame:
+def active_users(train: DataFrame, min_ratings: int) -> DataFrame:
     """Training rows of users with at least ``min_ratings`` ratings."""
     if min_ratings <= 1:
         return train
@@ -71,7 +71,7 @@ def co_ratings(train: DataFrame, min_common: int = 1,
     ``min_common`` > 1 first drops users with fewer ratings than that, which
     loses no pair that could reach ``min_common`` shared tracks.
     """
-    rows = _active_users(train.select("user_id", "track_id", "rating"), min_common)
+    rows = active_users(train.select("user_id", "track_id", "rating"), min_common)
     left = rows.select(F.col("user_id").alias("user_a"), "track_id", F.col("rating").alias("rating_a"))
     right = rows.select(F.col("user_id").alias("user_b"), "track_id", F.col("rating").alias("rating_b"))
     return (salted_track_join(left, right, block_rows)
@@ -108,7 +108,7 @@ def similarity_from(train: DataFrame, users: DataFrame, min_common: int = 1,
     pairs touching the requested users are formed, so serving a few users
     never computes the whole similarity graph.
     """
-    rows = _active_users(train.select("user_id", "track_id", "rating"), min_common)
+    rows = active_users(train.select("user_id", "track_id", "rating"), min_common)
     mine = rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
     left = mine.select(F.col("user_id").alias("user_a"), "track_id", F.col("rating").alias("rating_a"))
     right = rows.select(F.col("user_id").alias("user_b"), "track_id", F.col("rating").alias("rating_b"))

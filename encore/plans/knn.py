@@ -302,3 +302,19 @@ def taste_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
            .join(genre.withColumnRenamed("genre", "track_genre"), "track_key", "left"))
     return out.select("user_key", "rank", "track_key", "user_genre", "track_genre",
                       (F.col("user_genre") == F.col("track_genre")).alias("agrees"))
+
+
+def approx_similar_users(spark: SparkSession, tables_dir: str, k: int = KEPT_NEIGHBORS,
+                         bands: int = 8, window: int = 10, seed: int = 0) -> DataFrame:
+    """Likely nearest neighbours from hashed rating vectors, without the co-rating self-join.
+
+    Same columns and ranking rules as ``top_neighbors``; every reported
+    cosine is exact, and the neighbour sets approximate the exact ones.
+    """
+    from encore.operators import lsh
+
+    train = _train(spark, tables_dir)
+    active = neighbors.active_users(train, MIN_COMMON)
+    candidates = lsh.candidate_pairs(lsh.simhash_signatures(active, seed), bands, window)
+    similarity = lsh.pair_cosine(candidates, active)
+    return neighbors.top_neighbors(similarity, k, MIN_COMMON)

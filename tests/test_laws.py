@@ -122,3 +122,15 @@ def test_incremental_merge_equals_batch_bins_and_reruns_are_no_ops(spark, data_r
     assert_same_rows(result, preparation_sql.BIN_RATINGS_SQL, tables)
     again = incremental.incremental_ratings_merge(spark, tables, store)
     assert_same_rows(again, preparation_sql.BIN_RATINGS_SQL, tables)
+
+
+def test_hashed_neighbours_are_true_similarities_with_good_recall(spark, tables):
+    approx = {(r.user_id, r.neighbor_id): (r.cosine, r.n_common, r.rank)
+              for r in knn.approx_similar_users(spark, tables, k=10).collect()}
+    exact_pairs = {}
+    for r in knn.user_cosine(spark, tables).collect():
+        exact_pairs[(r.user_a, r.user_b)] = exact_pairs[(r.user_b, r.user_a)] = (r.cosine, r.n_common)
+    for pair, (cosine, n_common, _) in approx.items():
+        assert abs(exact_pairs[pair][0] - cosine) < 1e-12 and exact_pairs[pair][1] == n_common >= 10
+    exact_top = {(r.user_id, r.neighbor_id) for r in knn.top_neighbors(spark, tables, k=10).collect()}
+    assert len(set(approx) & exact_top) >= 0.5 * len(exact_top)
