@@ -97,8 +97,16 @@ def split_rating_lines(lines: DataFrame, file_col: str = "file_name") -> DataFra
                     F.inline(F.array(record))))
 
 
-def scan_ratings(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Typed rating rows; lines whose user, track or rating is not an integer are dropped."""
+def scan_ratings(lines: DataFrame, file_col: str = "file_name",
+                 drop_comma_labels: bool = False) -> DataFrame:
+    """Typed rating rows; lines whose user, track or rating is not an integer are dropped.
+
+    ``drop_comma_labels`` also drops every line that a plain split on commas
+    would not cut into six pieces (a quoted label holding a comma), which
+    reproduces readers that ignore CSV quoting.
+    """
+    if drop_comma_labels:
+        lines = lines.where(F.size(F.split(F.col("line"), ",", -1)) == 6)
     split = split_rating_lines(lines, file_col)
     typed = split.select(
         "file_name", "line_no",

@@ -149,3 +149,28 @@ def test_dense_factorisation_matches_numpy(spark):
     got_x = np.array([r.features for r in model.users.orderBy("id").collect()])
     np.testing.assert_allclose(got_x, x, rtol=1e-6, atol=1e-9)
     np.testing.assert_allclose(model.history, expected_rmse, rtol=1e-6)
+
+
+def test_ratings_scan_rules(spark):
+    from encore.sources.ratings_csv import RATINGS_HEADER, scan_ratings, scan_track_names
+
+    # Made-up export lines covering quoting, repeated headers and malformed rows.
+    lines = [RATINGS_HEADER,
+             "0,One :by Alpha,3,0,0,5",
+             '2,"Yes, No :by Alpha",2,0,2,3',
+             '3,"""Quoted"" :by Alpha",1,1,0,3',
+             "5,  :by Alpha,1,1,3,3",
+             RATINGS_HEADER,
+             "6,Bad :by Alpha,1,1,x,3",
+             "7,New :by Alpha,1,1,9,3.0",
+             "",
+             "8,Cut :by Alpha,1,1",
+             "9,Extra,field :by Alpha,1,1,4,2"]
+    df = spark.createDataFrame([("f.csv", i + 1, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    rows = {r.row_id: (r.song, r.user_id, r.track_id, r.rating) for r in scan_ratings(df).collect()}
+    assert rows == {0: ("One :by Alpha", 0, 0, 5), 2: ("Yes, No :by Alpha", 0, 2, 3),
+                    3: ('"Quoted" :by Alpha', 1, 0, 3), 5: ("  :by Alpha", 1, 3, 3)}
+    assert sorted(r.row_id for r in scan_ratings(df, drop_comma_labels=True).collect()) == [0, 3, 5]
+    names = {r.row_id: r.track_id for r in scan_track_names(df).collect()}
+    assert names == {0: 0, 2: 2, 3: 0, 5: 3, 7: 9}
