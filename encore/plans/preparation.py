@@ -7,6 +7,7 @@ Inputs (in ``tables_dir``): ``log_lines`` (raw dump lines), ``play_log``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import catalog, prepare
 from encore.session import workspace
@@ -159,3 +160,31 @@ def ratings_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings of the typed log with their original keys (for the log-based models)."""
     return prepare.ratings_with_keys(read_table(spark, tables_dir, PLAY_LOG))
 
+
+
+def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file and rating value: rows and share of the file's rows.
+
+    Equal-width bins over skewed play counts put most ratings in the lowest
+    bin; this shows how skewed the explicit ratings are before any model.
+    """
+    rows = scanned_ratings(spark, tables_dir)
+    per_value = rows.groupBy("file_name", "rating").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_total"))
+    return (per_value.join(per_file, "file_name")
+            .select("file_name", "rating", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")))
+
+
+def track_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track of the cleaned log: plays, distinct listeners and mean 1-5 rating.
+
+    A listener counts once per track; with two labels, the listener's
+    ratings of both are averaged first.  It ranks a fallback list for users
+    who have no neighbours.
+    """
+    ratings = prepare.ratings_with_keys(read_table(spark, tables_dir, PLAY_LOG))
+    per_listener = ratings.groupBy("track_key", "user_key").agg(
+        F.sum("play_count").alias("_plays"), F.avg("rating").alias("_rating"))
+    return per_listener.groupBy("track_key").agg(
+        F.sum("_plays").alias("plays"), F.count(F.lit(1)).alias("listeners"),
+        F.avg("_rating").alias("mean_rating"))

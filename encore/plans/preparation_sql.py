@@ -184,3 +184,15 @@ firsts AS (
   SELECT 'track', track_id, min((file_name, line_no)) FROM scanned GROUP BY track_id)
 SELECT kind, id, CAST(row_number() OVER (PARTITION BY kind ORDER BY first) - 1 AS BIGINT) AS position
 FROM firsts"""
+
+RATING_DISTRIBUTION_SQL = f"""WITH {SCANNED_CTE}
+SELECT file_name, rating, count(*) AS n_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY file_name) AS share
+FROM scanned GROUP BY file_name, rating"""
+
+TRACK_POPULARITY_SQL = f"""WITH {_ratings_ctes('play_log')},
+per_listener AS (
+  SELECT track_key, user_key, sum(play_count) AS plays, avg(rating) AS rating
+  FROM ratings GROUP BY track_key, user_key)
+SELECT track_key, sum(plays) AS plays, count(*) AS listeners, avg(rating) AS mean_rating
+FROM per_listener GROUP BY track_key"""

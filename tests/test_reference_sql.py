@@ -30,6 +30,8 @@ CASES = [
     (preparation.track_catalog_first, preparation_sql.TRACK_CATALOG_FIRST_SQL),
     (preparation.track_catalog_last, preparation_sql.TRACK_CATALOG_LAST_SQL),
     (preparation.first_seen_index, preparation_sql.FIRST_SEEN_INDEX_SQL),
+    (preparation.rating_distribution, preparation_sql.RATING_DISTRIBUTION_SQL),
+    (preparation.track_popularity, preparation_sql.TRACK_POPULARITY_SQL),
     (knn.train_test_split, knn_sql.TRAIN_TEST_SPLIT_SQL),
     (knn.user_profiles, knn_sql.USER_PROFILES_SQL),
     (knn.user_means, knn_sql.USER_MEANS_SQL),
