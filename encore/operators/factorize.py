@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.hashing import unit_interval_hash
-from encore.session import materialize
+from encore.session import materialize, write_and_read
 
 RANK = 15
 REG = 0.001
@@ -176,10 +176,10 @@ def fit(ratings: DataFrame, initial_tracks: DataFrame, rank: int = RANK, reg: fl
     """Alternate user and track steps a fixed number of times on all ratings.
 
     ``ratings`` (user_id, track_id, rating) should hold one rating per cell.
-    Every half-step's factors are checkpointed to the reliable folder: the
-    next step's plan starts from those files, so plans stay the same size
-    across iterations and a lost executor never replays more than one
-    half-step.
+    Every half-step's factors are written to the shared checkpoint folder
+    and read back: the next step's plan starts from those files, so plans
+    stay the same size across iterations and a lost executor never replays
+    more than one half-step.
     """
     stats = stats or rating_stats(ratings)
     tracks = materialize(initial_tracks)
@@ -187,11 +187,12 @@ def fit(ratings: DataFrame, initial_tracks: DataFrame, rank: int = RANK, reg: fl
     users = None
     history: list[float] = []
     for _ in range(iterations):
-        users = materialize(half_step(ratings, tracks, track_gram, "user_id", "track_id",
-                                      stats.n_users, stats.n_tracks, rank, reg))
+        users = write_and_read(half_step(ratings, tracks, track_gram, "user_id", "track_id",
+                                         stats.n_users, stats.n_tracks, rank, reg), "als-users")
         user_gram, _ = gram(users, rank)
-        tracks = materialize(half_step(ratings, users, user_gram, "track_id", "user_id",
-                                       stats.n_tracks, stats.n_users, rank, reg, with_dot=True))
+        tracks = write_and_read(half_step(ratings, users, user_gram, "track_id", "user_id",
+                                          stats.n_tracks, stats.n_users, rank, reg, with_dot=True),
+                                "als-tracks")
         track_gram, cross = gram(tracks, rank, "_rdot")
         history.append(full_rmse(stats.sum_sq, float(cross or 0.0), user_gram, track_gram,
                                  stats.n_users, stats.n_tracks))

@@ -91,3 +91,15 @@ def materialize(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    A lineage cut like ``materialize`` in one job: the plan is computed and
+    written once, and the result reads from those files with the known
+    schema (no inference pass).
+    """
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
