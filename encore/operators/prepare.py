@@ -58,6 +58,25 @@ def encode_keys(plays: DataFrame, key: str, out_col: str) -> DataFrame:
     return dense_index(plays.where(F.col(key).isNotNull()), [key], out_col)
 
 
+def encode_user_and_track_keys(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Dense user ids and track ids from one numbering pass over both key sets.
+
+    The distinct (kind, key) rows are numbered once in (kind, key) order; a
+    kind's ids are its positions less the first position of that kind (a
+    two-row table, broadcast).  Same result as two ``encode_keys`` calls,
+    with one sampling and checkpoint pass instead of two.
+    """
+    keys = (counts.select(F.lit(0).alias("_kind"), F.col("user_key").alias("_key"))
+            .unionByName(counts.select(F.lit(1).alias("_kind"), F.col("track_key").alias("_key"))))
+    numbered = dense_index(keys.where(F.col("_key").isNotNull()), ["_kind", "_key"], "_pos")
+    starts = numbered.groupBy("_kind").agg(F.min("_pos").alias("_start"))
+    ids = numbered.join(F.broadcast(starts), "_kind").select(
+        "_kind", "_key", (F.col("_pos") - F.col("_start")).alias("_id"))
+    users = ids.where(F.col("_kind") == 0).select(F.col("_key").alias("user_key"), F.col("_id").alias("user_id"))
+    tracks = ids.where(F.col("_kind") == 1).select(F.col("_key").alias("track_key"), F.col("_id").alias("track_id"))
+    return users, tracks
+
+
 def bin_ratings(counts: DataFrame, user_col: str = "user_key", bins: int = 5) -> DataFrame:
     """Add ``rating``: the 1..bins bin of play_count within the user's own range.
 
@@ -84,8 +103,7 @@ def ratings_with_keys(log: DataFrame, bins: int = 5) -> DataFrame:
     # bins all read it, and it is far smaller than the log.
     counts = materialize(play_counts(clean_plays(log, keep=())))
     rated = bin_ratings(counts, bins=bins)
-    user_ids = encode_keys(counts, "user_key", "user_id")
-    track_ids = encode_keys(counts, "track_key", "track_id")
+    user_ids, track_ids = encode_user_and_track_keys(counts)
     row_ids = dense_index(counts, ["user_key", "track_key", "song"], "row_id", distinct=False)
     return (rated.join(row_ids, ["user_key", "track_key", "song"])
             .join(user_ids, "user_key")
