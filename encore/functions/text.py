@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field values the log reader treats as missing, besides the empty field.
-# These are the default missing-value markers of the pandas CSV reader that
-# the original preparation step used.
+# These are default missing-value markers of the pandas CSV reader, which
+# dumps like these are commonly read with.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "#N/A")
 
 # The separator between track name and artist name in a song label.

@@ -2,7 +2,7 @@
 
 Every job is a function ``(spark, tables_dir, **params) -> DataFrame`` that
 reads the tables it needs from ``tables_dir`` and returns its result lazily
-(jobs whose contract includes writing a table or file write it to a fresh
+(jobs that write a table or file as part of their work write it to a fresh
 folder under the session's checkpoint root and return what they wrote).
 
 Modules:

@@ -33,7 +33,7 @@ def _ids(ratings: DataFrame, col: str) -> DataFrame:
 
 def fit_random(ratings: DataFrame, rank: int = factorize.RANK, iterations: int = factorize.ITERATIONS,
                reg: float = factorize.REG, seed: int = SEED) -> factorize.FactorModel:
-    """The original model: track factors start uniform in [0, 1) from the seed."""
+    """The zero-filled model from a seeded start: track factors uniform in [0, 1)."""
     start = factorize.random_factors(_ids(ratings, "track_id"), "track", rank, seed)
     return factorize.fit(ratings, start, rank, reg, iterations)
 
@@ -83,7 +83,7 @@ def _history_frame(spark: SparkSession, history: list[float]) -> DataFrame:
     return spark.createDataFrame(rows, "iteration int, rmse double, mean_rmse double")
 
 
-# --- the original rank-15 model ----------------------------------------------
+# --- the zero-filled rank-15 model -------------------------------------------
 
 def als_init_factors(spark: SparkSession, tables_dir: str, rank: int = factorize.RANK,
                      seed: int = SEED) -> DataFrame:
@@ -189,7 +189,7 @@ def als_top_unseen(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
     return best.select("user_id", "rank", "track_id", "score")
 
 
-# --- the objective the report states: weighted ALS on rated cells ------------
+# --- weighted ALS: squared error on rated cells, count-scaled penalties -------
 
 WEIGHTED_REG = 0.05
 _INT_MAX = 2 ** 31 - 1

@@ -22,7 +22,7 @@ from encore.sources.tables import PLAY_LOG, RATING_EXPORT, TRACK_TAGS, read_tabl
 
 MIN_COMMON = 10
 KEPT_NEIGHBORS = 200
-JOB_KEPT_NEIGHBORS = 2  # the original job cut every neighbour list to two
+JOB_KEPT_NEIGHBORS = 2  # the two-neighbour lists of the batch sweep and recommendation jobs
 
 
 @dataclass
@@ -125,7 +125,7 @@ def knn_k_sweep(spark: SparkSession, tables_dir: str, ks: list[int] | None = Non
 
 
 def knn_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's sweep: neighbour lists cut to two, sizes 10..120."""
+    """The two-neighbour sweep: neighbour lists cut to two, sizes 10..120 (all sizes agree)."""
     return knn_k_sweep(spark, tables_dir, kept=JOB_KEPT_NEIGHBORS)
 
 
@@ -208,7 +208,7 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = 5) ->
 
 def recommend_from_export(spark: SparkSession, tables_dir: str, users: DataFrame | None = None,
                           n: int = 5, kept: int = JOB_KEPT_NEIGHBORS) -> DataFrame:
-    """The original job's ranked recommendations with labels.
+    """Two-neighbour ranked recommendations with labels.
 
     Neighbour lists of ``kept`` users (two, as the job did), scores over
     those neighbours, ranks 1..n, and the label of the last line naming the

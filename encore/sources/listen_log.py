@@ -2,7 +2,7 @@
 
 A dump line holds, tab-separated and with no header: user key, ISO time,
 artist key, artist name, track key, track name.  Parsing follows the rules
-of the original preparation step, which read the dump with pandas defaults:
+of a pandas-defaults CSV reader, which is how such dumps are usually read:
 
 * an empty line is skipped ('blank');
 * a line with more than six fields is skipped ('too_many_fields');
