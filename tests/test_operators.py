@@ -174,3 +174,27 @@ def test_ratings_scan_rules(spark):
     assert sorted(r.row_id for r in scan_ratings(df, drop_comma_labels=True).collect()) == [0, 3, 5]
     names = {r.row_id: r.track_id for r in scan_track_names(df).collect()}
     assert names == {0: 0, 2: 2, 3: 0, 5: 3, 7: 9}
+
+
+def test_log_line_parsing_rules(spark):
+    from encore.sources.listen_log import log_line_rejects, parse_log_lines
+
+    # Made-up dump lines covering quoting, missing tokens and wrong field counts.
+    tab = "\t"
+    lines = [tab.join(["u1", "2026-01-01T00:00:00Z", "a1", "Alpha", "t1", "One"]),
+             tab.join(["u1", "2026-01-01T00:00:01Z", "", "Bëta", "t2", '"Two ""live"""']),
+             tab.join(["u2", "NA", "null", "N/A", "t3", "Mirror (12\" Mix)"]),
+             tab.join(["u3", "2026-01-01T00:00:02Z", "a1", "Alpha"]),
+             tab.join(["u4", "x", "a1", "Alpha", "t4", "Four", "extra"]),
+             ""]
+    df = spark.createDataFrame([("d.tsv", i + 1, line) for i, line in enumerate(lines)],
+                               "source_file string, line_no long, line string")
+    got = {r.line_no: tuple(r)[2:] for r in parse_log_lines(df).collect()}
+    assert got == {
+        1: ("u1", "2026-01-01T00:00:00Z", "a1", "Alpha", "t1", "One"),
+        2: ("u1", "2026-01-01T00:00:01Z", None, "Bëta", "t2", 'Two "live"'),
+        3: ("u2", None, None, None, "t3", 'Mirror (12" Mix)'),
+        4: ("u3", "2026-01-01T00:00:02Z", "a1", "Alpha", None, None),
+    }
+    rejects = {r.line_no: r.reason for r in log_line_rejects(df).collect()}
+    assert rejects == {5: "too_many_fields", 6: "blank"}
