@@ -96,6 +96,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         keyed.select(F.col(id_col).alias("doc_id"), F.col("_hash").alias("text_hash"), F.col(text_col).alias("text")),
         min_words), "repeats").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_of"),
                                       F.col("repeats").alias("_repeats"))
+    # The ranges grow with the corpus, so they are never broadcast and the plan stays the same at every size.
+    repeats = repeats.hint("merge")
     lines, cut = F.split(text_col, "\n"), F.col("_repeats")
     # What stays lies between the ranges: after range k - 1 and before range k.
     begins = lambda k: F.when(k == 0, 0).otherwise(F.element_at(cut, F.greatest(k, F.lit(1)))["last"] + 1)
