@@ -33,9 +33,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(write_and_read(groups, "kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents without an id stay, and equal rows count once.
+    """
+    copies = write_and_read(near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    # The copies grow with the corpus, so they are never broadcast.
+    kept = docs.join(copies.hint("merge"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
