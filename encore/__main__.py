@@ -1,8 +1,11 @@
 """Run one job from the command line.
 
     python -m encore knn_recommend_job /data/tables --out /data/out/recs --master local[8]
+    python -m encore knn_entry_for_user --ratings-csv /data/ratings.csv --user-id 10
+    python -m encore prepare_ratings_file --log-tsv /data/logs --out /data/out/ratings
     python -m encore --list
 
+A job reads a folder of tables, or one made from ratings CSV or log files.
 Without ``--out`` the first rows are printed.  The job is looked up by name
 in the ``encore.plans`` modules.
 """
@@ -12,10 +15,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from encore.plans import als, approximate, incremental, knn, preparation, serving
+from encore.plans import als, approximate, discovery, files, incremental, knn, preparation, serving
 from encore.session import build_session
 
-MODULES = (preparation, knn, als, serving, approximate, incremental)
+MODULES = (preparation, knn, als, discovery, serving, approximate, incremental)
 
 
 def jobs() -> dict:
@@ -33,6 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="encore", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, for example knn_recommend_job")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")
+    parser.add_argument("--ratings-csv", help="a ratings CSV file or folder to run the job on")
+    parser.add_argument("--log-tsv", help="a tab-separated log file or folder to run the job on")
+    parser.add_argument("--user-id", type=int, help="the user to answer, for jobs that take one")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--master", help="Spark master, for example local[8]; default: from spark-submit")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
@@ -42,10 +48,17 @@ def main(argv: list[str] | None = None) -> None:
         for name in sorted(available):
             print(name)
         return
-    if args.job not in available or not args.tables_dir:
-        parser.error(f"unknown job {args.job!r} or missing tables_dir; see --list")
+    if args.job not in available or sum(map(bool, (args.tables_dir, args.ratings_csv, args.log_tsv))) != 1:
+        parser.error(f"unknown job {args.job!r}, or not exactly one input; see --list")
+    job, options = available[args.job], {}
+    if args.user_id is not None:
+        if "user_id" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no user id")
+        options["user_id"] = args.user_id
     spark = build_session(master=args.master, app_name=f"encore-{args.job}")
-    result = available[args.job](spark, args.tables_dir)
+    tables = (files.ratings_tables(spark, args.ratings_csv) if args.ratings_csv
+              else files.log_tables(spark, args.log_tsv) if args.log_tsv else args.tables_dir)
+    result = job(spark, tables, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -17,6 +17,8 @@ from encore.functions.hashing import unit_interval_hash
 # Relative standard deviation of the distinct-count sketches: about 1%, so
 # results stay well inside a 5% error bound.
 DISTINCT_RSD = 0.01
+# 2^14 registers at most: a relative standard deviation of about 0.8%.
+LISTENER_SKETCH_LOG2 = 14
 
 
 def approx_distinct_counts(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -26,10 +28,15 @@ def approx_distinct_counts(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
                     F.approx_count_distinct("track_id", rsd).alias("n_tracks"))
 
 
-def approx_listeners(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per track: exact plays and sketched distinct listeners."""
+def approx_listeners(plays: DataFrame, log2_size: int = LISTENER_SKETCH_LOG2) -> DataFrame:
+    """Per track: exact plays and sketched distinct listeners.
+
+    These sketches start as a short list and grow only with their track's
+    audience, so millions of rarely played tracks stay small.
+    """
+    sketch = F.hll_sketch_agg("user_key", log2_size)
     return plays.groupBy("track_key").agg(F.count(F.lit(1)).alias("plays"),
-                                          F.approx_count_distinct("user_key", rsd).alias("listeners"))
+                                          F.hll_sketch_estimate(sketch).alias("listeners"))
 
 
 def count_quantiles(counts: DataFrame, accuracy: int = 10_000) -> DataFrame:

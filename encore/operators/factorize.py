@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.hashing import unit_interval_hash
-from encore.session import materialize, write_and_read
+from encore.session import materialize, release, write_and_read
 
 RANK = 15
 REG = 0.001
@@ -179,7 +179,7 @@ def fit(ratings: DataFrame, initial_tracks: DataFrame, rank: int = RANK, reg: fl
     Every half-step's factors are written to the shared checkpoint folder
     and read back: the next step's plan starts from those files, so plans
     stay the same size across iterations and a lost executor never replays
-    more than one half-step.
+    more than one half-step.  Only the last factors are kept.
     """
     stats = stats or rating_stats(ratings)
     tracks = materialize(initial_tracks)
@@ -187,6 +187,7 @@ def fit(ratings: DataFrame, initial_tracks: DataFrame, rank: int = RANK, reg: fl
     users = None
     history: list[float] = []
     for _ in range(iterations):
+        replaced = [f for f in (users, tracks) if f is not None]
         users = write_and_read(half_step(ratings, tracks, track_gram, "user_id", "track_id",
                                          stats.n_users, stats.n_tracks, rank, reg), "als-users")
         user_gram, _ = gram(users, rank)
@@ -194,6 +195,7 @@ def fit(ratings: DataFrame, initial_tracks: DataFrame, rank: int = RANK, reg: fl
                                           stats.n_tracks, stats.n_users, rank, reg, with_dot=True),
                                 "als-tracks")
         track_gram, cross = gram(tracks, rank, "_rdot")
+        release(*replaced)
         history.append(full_rmse(stats.sum_sq, float(cross or 0.0), user_gram, track_gram,
                                  stats.n_users, stats.n_tracks))
     return FactorModel(users, tracks.select("id", "features"), rank, history)

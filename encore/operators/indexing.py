@@ -16,23 +16,26 @@ from encore.session import materialize
 
 
 def dense_index(df: DataFrame, keys: list[str], out_col: str,
-                num_partitions: int | None = None, distinct: bool = True) -> DataFrame:
+                num_partitions: int | None = None, distinct: bool = True,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct ``keys`` value with ``out_col`` = its 0-based rank.
 
+    Without ``distinct`` every row is numbered and keeps its ``carry`` columns.
+
     Ranks follow ascending binary order of the keys (nulls first), run
     0..n-1 without gaps, and are identical however the input is partitioned.
     The numbered keys are checkpointed so the sampled range boundaries, and
     with them the numbering, stay fixed while the result is reused.
     """
     spark = df.sparkSession
-    base = df.select(*keys)
+    base = df.select(*keys, *carry)
     if distinct:
         base = base.distinct()
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(k).asc_nulls_first() for k in keys]
     numbered = (base.repartitionByRange(n, *ordered)
                 .sortWithinPartitions(*ordered)
-                .select(*keys,
+                .select(*keys, *carry,
                         F.spark_partition_id().alias("_part"),
                         F.monotonically_increasing_id().alias("_mid")))
     numbered = materialize(numbered)
@@ -43,4 +46,4 @@ def dense_index(df: DataFrame, keys: list[str], out_col: str,
     offsets = per_part.select("_part", "_first",
                               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
-            .select(*keys, (F.col("_mid") - F.col("_first") + F.col("_offset")).alias(out_col)))
+            .select(*keys, *carry, (F.col("_mid") - F.col("_first") + F.col("_offset")).alias(out_col)))

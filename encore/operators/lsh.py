@@ -7,14 +7,12 @@ projected on a random +-1 hyperplane, the hyperplane of track t taken from
 bit b of a seeded 64-bit hash of t.  Users with similar rating vectors
 share most bits.
 
-Candidates come from sorted neighbourhoods rather than from all pairs in a
-bucket: for each of ``bands`` rotations of the signature, users are ordered
-by the rotated signature (numbered by a range-partitioned dense index, so a
-crowded bucket spreads over many tasks) and each user is paired with the
-``window`` users after it.  Every user gets at most 2 * window * bands
-candidates however the data is skewed.  Candidate pairs are then scored
-exactly, with the co-rated cosine of the exact model, so every reported
-similarity is a true one; only recall is approximate.
+The signature is cut into bands.  Users who agree on all bits of any band
+are candidates, however many they are: a crowded band value is cut into
+blocks by the salted join, so no task holds it whole.  Wider bands give fewer
+candidates and a lower recall.  Candidate pairs are then scored exactly, with
+the co-rated cosine of the exact model, so every reported similarity is a
+true one; only recall is approximate.
 """
 
 from __future__ import annotations
@@ -22,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.indexing import dense_index
+from encore.operators.neighbors import DEFAULT_BLOCK_ROWS, salted_join
 
 SIGNATURE_BITS = 64
+# Bits that two users must share in one band to be compared.
+DEFAULT_BAND_BITS = 8
 
 
 def simhash_signatures(ratings: DataFrame, seed: int = 0) -> DataFrame:
@@ -42,30 +42,16 @@ def simhash_signatures(ratings: DataFrame, seed: int = 0) -> DataFrame:
     return projected.select("user_id", signature.alias("signature"))
 
 
-def _rotated(signature, shift: int):
-    """The signature rotated left by ``shift`` bits, so that band's bits lead the order."""
-    if shift == 0:
-        return signature
-    return F.shiftleft(signature, shift).bitwiseOR(F.shiftrightunsigned(signature, SIGNATURE_BITS - shift))
-
-
-def candidate_pairs(signatures: DataFrame, bands: int = 8, window: int = 10) -> DataFrame:
-    """Unordered user pairs (user_a < user_b) that sit within ``window`` places in some band order."""
-    step = SIGNATURE_BITS // bands
-    keyed = None
-    for band in range(bands):
-        part = signatures.select(F.lit(band).alias("band"),
-                                 _rotated(F.col("signature"), band * step).alias("key"), "user_id")
-        keyed = part if keyed is None else keyed.unionByName(part)
-    ordered = dense_index(keyed, ["band", "key", "user_id"], "pos", distinct=False)
-    left = ordered.select(F.col("band"), F.col("user_id").alias("u"),
-                          F.explode(F.sequence(F.lit(1), F.lit(window))).alias("_d"), F.col("pos"))
-    left = left.select("band", "u", (F.col("pos") + F.col("_d")).alias("pos"))
-    right = ordered.select("band", F.col("user_id").alias("v"), "pos")
-    near = left.join(right, ["band", "pos"])
-    return (near.where(F.col("u") != F.col("v"))
-            .select(F.least("u", "v").alias("user_a"), F.greatest("u", "v").alias("user_b"))
-            .distinct())
+def candidate_pairs(signatures: DataFrame, band_bits: int = DEFAULT_BAND_BITS,
+                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Unordered user pairs (user_a < user_b) that agree on all ``band_bits`` bits of some band."""
+    bands = F.array(*[
+        F.xxhash64(F.lit(shift), F.shiftrightunsigned("signature", shift).bitwiseAND((1 << band_bits) - 1))
+        for shift in range(0, SIGNATURE_BITS - band_bits + 1, band_bits)])
+    left = signatures.select(F.col("user_id").alias("user_a"), F.explode(bands).alias("band"))
+    right = left.withColumnRenamed("user_a", "user_b")
+    near = salted_join(left, right, "band", "user_a", "user_b", block_rows)
+    return near.where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct()
 
 
 def pair_cosine(pairs: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -28,6 +28,26 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 2048
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str,
+                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Join on ``key`` with every hot key cut into blocks on both sides.
+
+    A key's rows are dealt to ``ceil(n / block_rows)`` blocks per side by a hash of
+    ``left_id`` and ``right_id``, and each side is repeated for the other side's
+    blocks, so one join key holds at most about ``block_rows`` rows per side.
+    Every matching pair comes out exactly once, with the columns of both sides.
+    """
+    blocks = lambda n: F.greatest(F.lit(1), F.ceil(F.col(n) / F.lit(block_rows))).cast("int")
+    sizes = (left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
+             .join(right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")), key)
+             .select(key, blocks("_nl").alias("_bl"), blocks("_nr").alias("_br")))
+    dealt = lambda name, n: F.pmod(F.xxhash64(name), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    lhs = left.join(sizes, key).select(*left.columns, dealt(left_id, "_bl").alias("_blk_a"), every("_br").alias("_blk_b"))
+    rhs = right.join(sizes, key).select(*right.columns, dealt(right_id, "_br").alias("_blk_b"), every("_bl").alias("_blk_a"))
+    return lhs.join(rhs, [key, "_blk_a", "_blk_b"]).drop("_blk_a", "_blk_b")
+
+
 def salted_track_join(left: DataFrame, right: DataFrame,
                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Join ``left`` (user_a, track_id, rating_a) to ``right`` (user_b, track_id, rating_b) on the track.
@@ -37,21 +57,7 @@ def salted_track_join(left: DataFrame, right: DataFrame,
     ``block_rows`` rows per side.  Returns user_a, user_b, track_id,
     rating_a, rating_b for every matching pair, each exactly once.
     """
-    left_n = left.groupBy("track_id").agg(F.count(F.lit(1)).alias("_nl"))
-    right_n = right.groupBy("track_id").agg(F.count(F.lit(1)).alias("_nr"))
-    blocks = left_n.join(right_n, "track_id").select(
-        "track_id",
-        F.greatest(F.lit(1), F.ceil(F.col("_nl") / F.lit(block_rows))).cast("int").alias("_bl"),
-        F.greatest(F.lit(1), F.ceil(F.col("_nr") / F.lit(block_rows))).cast("int").alias("_br"))
-    lhs = left.join(blocks, "track_id").select(
-        "track_id", "user_a", "rating_a",
-        F.pmod(F.xxhash64("user_a"), F.col("_bl")).cast("int").alias("_blk_a"),
-        F.explode(F.sequence(F.lit(0), F.col("_br") - 1)).alias("_blk_b"))
-    rhs = right.join(blocks, "track_id").select(
-        "track_id", "user_b", "rating_b",
-        F.pmod(F.xxhash64("user_b"), F.col("_br")).cast("int").alias("_blk_b"),
-        F.explode(F.sequence(F.lit(0), F.col("_bl") - 1)).alias("_blk_a"))
-    return (lhs.join(rhs, ["track_id", "_blk_a", "_blk_b"])
+    return (salted_join(left, right, "track_id", "user_a", "user_b", block_rows)
             .select("user_a", "user_b", "track_id", "rating_a", "rating_b"))
 
 
@@ -159,18 +165,19 @@ def rank_neighbors(edges: DataFrame, k: int = 200, min_common: int = 10) -> Data
             .select("user_id", "rank", F.col("other_id").alias("neighbor_id"), "cosine", "n_common"))
 
 
-def knn_scores(neighbors: DataFrame, train: DataFrame, k: int = 200) -> DataFrame:
+def knn_scores(neighbors: DataFrame, train: DataFrame, k: int = 200,
+               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Similarity-weighted mean rating of every track the first k neighbours rated.
 
     score(u, i) = sum cos*r_vi / sum cos over those neighbours; candidates
     with a zero weight sum are dropped.  Output: user_id, track_id, score,
-    n_contrib.  A neighbour who rated many tracks is a hot join key;
-    adaptive skew handling splits it across tasks.
+    n_contrib.  A neighbour whom many users list, or who rated many tracks, is a
+    hot join key, so the join is salted on both sides.
     """
     near = neighbors.where(F.col("rank") <= k).select(
         "user_id", "neighbor_id", F.col("cosine"))
     rated = train.select(F.col("user_id").alias("neighbor_id"), "track_id", "rating")
-    joined = near.join(rated, "neighbor_id")
+    joined = salted_join(near, rated, "neighbor_id", "user_id", "track_id", block_rows)
     sums = joined.groupBy("user_id", "track_id").agg(
         F.sum(F.col("cosine") * F.col("rating")).alias("_num"),
         F.sum("cosine").alias("_den"),

@@ -102,11 +102,10 @@ def ratings_with_keys(log: DataFrame, bins: int = 5) -> DataFrame:
     # Counted once and checkpointed: the ids, the row numbering and the
     # bins all read it, and it is far smaller than the log.
     counts = materialize(play_counts(clean_plays(log, keep=())))
-    rated = bin_ratings(counts, bins=bins)
     user_ids, track_ids = encode_user_and_track_keys(counts)
-    row_ids = dense_index(counts, ["user_key", "track_key", "song"], "row_id", distinct=False)
-    return (rated.join(row_ids, ["user_key", "track_key", "song"])
-            .join(user_ids, "user_key")
+    numbered = dense_index(bin_ratings(counts, bins=bins), ["user_key", "track_key", "song"], "row_id",
+                           distinct=False, carry=("play_count", "rating"))
+    return (numbered.join(user_ids, "user_key")
             .join(track_ids, "track_key")
             .select("row_id", "user_key", "track_key", "song", "play_count",
                     "user_id", "track_id", "rating"))

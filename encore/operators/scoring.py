@@ -1,14 +1,14 @@
-"""Exact top-n over every user x track cell of a factor model, in blocks.
-
-Ranking "the best track of all" needs the score of every cell, which is
-inherently users x tracks work.  It is done the way a blocked matrix
-product is: users and tracks are hashed into blocks of about
-``block_size`` ids, each (user block, track block) pair becomes one group,
-and the group scores its cells with one NumPy matrix product and keeps
-only the n best per user.  No row per cell is ever materialised; what is
-shuffled is each factor row once per block of the other side, plus the
-rated cells of the pair (each exactly once).  A final ranking over the
-per-block winners (n per user and track block) gives the exact answer.
+"""Exact top-n over every user x track cell of a factor model, without scoring most cells.
+
+Ranking "the best track of all" asks for the score of every cell, but a score
+is at most |user| x |track|, the product of the factor vectors' lengths.  So
+tracks are ordered by length and cut into blocks of about ``block_size``.  The
+first block gives every user n good tracks; a later block is visited only by users
+for whom its longest track could still reach their n-th best score.  The answer is exact.
+
+Visited blocks are scored the way a blocked matrix product is: each (user
+block, track block) pair is one group, scored with one NumPy product, and only
+the n best per user leave it.  No row per cell is ever materialised.
 
 Order: adjusted score rounded to 9 places descending, then the track's
 ``position`` ascending (for example its first appearance in the data).
@@ -25,7 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.operators.indexing import dense_index
+from encore.session import write_and_read
+
 DEFAULT_BLOCK_SIZE = 1024
+# Scores are ranked at 9 places, so a block must beat the bound by more than their rounding.
+_TIE_MARGIN = 2e-9
 
 _BLOCK_INPUT = T.StructType([
     T.StructField("_ub", T.IntegerType()),
@@ -87,7 +92,7 @@ def _block_top_n(n: int, penalty: float, exclude: bool):
 
 
 def top_tracks_all_cells(user_factors: DataFrame, track_factors: DataFrame, rated: DataFrame,
-                         n: int, n_users: int, n_tracks: int, penalty: float = 5.0,
+                         n: int, n_users: int, penalty: float = 5.0,
                          exclude_rated: bool = False,
                          block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The n best tracks per user over every track, with rated cells penalised or excluded.
@@ -96,26 +101,46 @@ def top_tracks_all_cells(user_factors: DataFrame, track_factors: DataFrame, rate
     features, position.  ``rated``: user_id, track_id of rated cells.
     Output: user_id, rank, track_id, score (unadjusted), adjusted.
     """
-    n_ub = max(1, math.ceil(n_users / block_size))
-    n_tb = max(1, math.ceil(n_tracks / block_size))
-    ub = lambda c: F.pmod(F.xxhash64(c), F.lit(n_ub)).cast("int")
-    tb = lambda c: F.pmod(F.xxhash64(c), F.lit(n_tb)).cast("int")
+    length = lambda c: F.sqrt(F.aggregate(c, F.lit(0.0), lambda total, x: total + x * x))
+    # Long tracks first; equal lengths by id.
+    order = dense_index(track_factors.select((-length("features")).alias("_short"), "track_id", "features", "position"),
+                        ["_short", "track_id"], "_place", distinct=False, carry=("features", "position"))
+    tracks = write_and_read(order.select("track_id", "features", "position", (-F.col("_short")).alias("_length"),
+                                         F.floor(F.col("_place") / block_size).cast("int").alias("_tb")), "ordered-tracks")
+    users = user_factors.select("user_id", "features", length("features").alias("_length"), F.pmod(
+        F.xxhash64("user_id"), F.lit(max(1, math.ceil(n_users / block_size)))).cast("int").alias("_ub"))
+    cells = rated.select("user_id", "track_id").join(tracks.select("track_id", "_tb"), "track_id")
+
+    score = lambda visits: _score_blocks(visits, tracks, cells, n, penalty, exclude_rated)
+    first = write_and_read(score(users.withColumn("_tb", F.lit(0))), "first-block")
+    # With fewer than n tracks so far, anything can still win.
+    reached = first.groupBy("user_id").agg(
+        F.when(F.count(F.lit(1)) >= n, F.min("adjusted")).alias("_least"))
+    blocks = tracks.where("_tb > 0").groupBy("_tb").agg(F.max("_length").alias("_longest"))
+    # One small entry per block_size tracks, compared with each user's bound.
+    blocks = blocks.agg(F.collect_list(F.struct("_tb", "_longest"))).scalar()
+    bound = F.coalesce("_least", F.lit(float("-inf"))) - _TIE_MARGIN
+    later = (users.join(reached, "user_id", "left").withColumn("_blocks", blocks)
+             .withColumn("_tb", F.explode(F.transform(
+                 F.filter("_blocks", lambda b: F.col("_length") * b["_longest"] >= bound), lambda b: b["_tb"])))
+             .select(*users.columns, "_tb"))
+    order = Window.partitionBy("user_id").orderBy(F.round("adjusted", 9).desc(), F.col("position").asc())
+    return (first.unionByName(score(later)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("user_id", "rank", "track_id", "score", "adjusted"))
+
+
+def _score_blocks(visits: DataFrame, tracks: DataFrame, cells: DataFrame, n: int, penalty: float,
+                  exclude_rated: bool) -> DataFrame:
+    """The n best tracks of each visit (user factors, _ub, _tb), from that track block alone."""
     none_long = F.lit(None).cast("bigint")
-    user_rows = user_factors.select(
-        ub("user_id").alias("_ub"), F.explode(F.sequence(F.lit(0), F.lit(n_tb - 1))).alias("_tb"),
-        F.lit("u").alias("kind"), "user_id", none_long.alias("track_id"),
-        none_long.alias("position"), "features")
-    track_rows = track_factors.select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("_ub"), tb("track_id").alias("_tb"),
-        F.lit("t").alias("kind"), none_long.alias("user_id"), "track_id",
+    pairs = visits.select("_ub", "_tb").distinct()
+    user_rows = visits.select("_ub", "_tb", F.lit("u").alias("kind"), "user_id", none_long.alias("track_id"),
+                              none_long.alias("position"), "features")
+    track_rows = tracks.join(pairs, "_tb").select(
+        "_ub", "_tb", F.lit("t").alias("kind"), none_long.alias("user_id"), "track_id",
         F.col("position").cast("bigint").alias("position"), "features")
-    rated_rows = rated.select(
-        ub("user_id").alias("_ub"), tb("track_id").alias("_tb"), F.lit("r").alias("kind"),
-        "user_id", "track_id", none_long.alias("position"),
+    rated_rows = cells.join(visits.select("user_id", "_ub", "_tb"), ["user_id", "_tb"]).select(
+        "_ub", "_tb", F.lit("r").alias("kind"), "user_id", "track_id", none_long.alias("position"),
         F.lit(None).cast("array<double>").alias("features"))
     blocks = user_rows.unionByName(track_rows).unionByName(rated_rows)
-    winners = blocks.groupBy("_ub", "_tb").applyInPandas(
-        _block_top_n(n, penalty, exclude_rated), _BLOCK_OUTPUT)
-    order = Window.partitionBy("user_id").orderBy(F.round("adjusted", 9).desc(), F.col("position").asc())
-    return (winners.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select("user_id", "rank", "track_id", "score", "adjusted"))
+    return blocks.groupBy("_ub", "_tb").applyInPandas(_block_top_n(n, penalty, exclude_rated), _BLOCK_OUTPUT)

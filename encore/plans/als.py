@@ -9,10 +9,13 @@ every rated cell, ties going to the track seen first in the export.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import catalog, evaluate, factorize, scoring
+from encore.operators.indexing import dense_index
 from encore.plans.preparation import scanned_ratings
 from encore.session import materialize, workspace
 
@@ -51,22 +54,27 @@ def track_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.where(F.col("kind") == "track").select(F.col("id").alias("track_id"), "position")
 
 
+def rated_cells(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """(user_id, track_id) of the cells that count as rated, for all or the given users."""
+    rated = ratings.where(F.col("rating") >= RATED_THRESHOLD).select("user_id", "track_id")
+    return rated if users is None else rated.join(users.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def recommend(model: factorize.FactorModel, ratings: DataFrame, positions: DataFrame, n: int,
               users: DataFrame | None = None, exclude_rated: bool = False) -> DataFrame:
     """The n best tracks per user over every track (rated cells penalised or excluded).
 
-    ``users`` restricts the work to those users' factor rows.
+    ``users`` restricts the work to those users' factors and ratings.
     """
     user_factors = model.users.select(F.col("id").alias("user_id"), "features")
+    rated = rated_cells(ratings, users)
     if users is not None:
         user_factors = user_factors.join(users.select("user_id").distinct(), "user_id", "left_semi")
     track_factors = (model.tracks.select(F.col("id").alias("track_id"), "features")
                      .join(positions, "track_id"))
-    rated = ratings.where(F.col("rating") >= RATED_THRESHOLD).select("user_id", "track_id")
     stats = user_factors.agg(F.count(F.lit(1)).alias("u")).first()
-    n_tracks = track_factors.agg(F.count(F.lit(1)).alias("t")).first()["t"]
     return scoring.top_tracks_all_cells(user_factors, track_factors, rated, n, int(stats["u"]),
-                                        int(n_tracks), PENALTY, exclude_rated)
+                                        PENALTY, exclude_rated)
 
 
 def _write_factors(model: factorize.FactorModel, name: str) -> str:
@@ -192,36 +200,44 @@ def als_top_unseen(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
 # --- weighted ALS: squared error on rated cells, count-scaled penalties -------
 
 WEIGHTED_REG = 0.05
-_INT_MAX = 2 ** 31 - 1
+
+
+@dataclass
+class WeightedModel:
+    """Factors of the weighted fit, by the original ids: (user_id, features) and (track_id, features)."""
+    users: DataFrame
+    tracks: DataFrame
 
 
 def fit_weighted(train: DataFrame, rank: int = factorize.RANK, iterations: int = factorize.ITERATIONS,
-                 reg: float = WEIGHTED_REG, seed: int = SEED):
+                 reg: float = WEIGHTED_REG, seed: int = SEED) -> WeightedModel:
     """Spark ML's explicit ALS: squared error on rated cells, penalty scaled by rating counts.
 
     That scaling (each user's and track's penalty multiplied by its number
-    of ratings) is exactly the weighted objective; ids must fit in an int.
+    of ratings) is exactly the weighted objective.  The estimator takes ids in the int
+    range only, so users and tracks are numbered densely first.
     """
     from pyspark.ml.recommendation import ALS
 
-    bounds = train.agg(F.min(F.least("user_id", "track_id")).alias("lo"),
-                       F.max(F.greatest("user_id", "track_id")).alias("hi")).first()
-    if bounds["lo"] is not None and (bounds["lo"] < 0 or bounds["hi"] > _INT_MAX):
-        raise ValueError("weighted ALS needs user and track ids in the int range")
-    data = train.select(F.col("user_id").cast("int").alias("user"),
-                        F.col("track_id").cast("int").alias("item"),
-                        F.col("rating").cast("float").alias("rating"))
+    users, tracks = dense_index(train, ["user_id"], "user"), dense_index(train, ["track_id"], "item")
+    data = materialize(train.join(users, "user_id").join(tracks, "track_id").select(
+        F.col("user").cast("int"), F.col("item").cast("int"), F.col("rating").cast("float")))
     estimator = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="user", itemCol="item",
                     ratingCol="rating", implicitPrefs=False, nonnegative=False, seed=seed,
                     coldStartStrategy="drop", checkpointInterval=5)
-    return estimator.fit(data)
+    model = estimator.fit(data)
+    return WeightedModel(
+        users.join(model.userFactors, F.col("user") == F.col("id")).select("user_id", "features"),
+        tracks.join(model.itemFactors, F.col("item") == F.col("id")).select("track_id", "features"))
 
 
-def weighted_predictions(model, pairs: DataFrame) -> DataFrame:
+def weighted_predictions(model: WeightedModel, pairs: DataFrame) -> DataFrame:
     """Predictions for pairs whose user and track both have factors (others dropped)."""
-    data = pairs.select("user_id", "track_id",
-                        F.col("user_id").cast("int").alias("user"), F.col("track_id").cast("int").alias("item"))
-    return model.transform(data).select("user_id", "track_id", F.col("prediction").cast("double"))
+    as_double = lambda features: F.col(features).cast("array<double>")
+    return (pairs.select("user_id", "track_id")
+            .join(model.users.withColumnRenamed("features", "_x"), "user_id")
+            .join(model.tracks.withColumnRenamed("features", "_y"), "track_id")
+            .select("user_id", "track_id", factorize.dot(as_double("_x"), as_double("_y")).alias("prediction")))
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,9 +254,10 @@ def als_weighted(spark: SparkSession, tables_dir: str, reg: float = WEIGHTED_REG
     split = _split(spark, tables_dir)
     model = fit_weighted(evaluate.training(split), reg=reg, seed=seed)
     folder = workspace(spark, "weighted-als")
-    model.userFactors.write.parquet(f"{folder}/users")
-    model.itemFactors.write.parquet(f"{folder}/tracks")
-    return weighted_predictions(model, evaluate.testing(split))
+    model.users.write.parquet(f"{folder}/users")
+    model.tracks.write.parquet(f"{folder}/tracks")
+    stored = WeightedModel(spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/tracks"))
+    return weighted_predictions(stored, evaluate.testing(split))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str, k: int = 20, reg: float = WEIGHTED_REG,

@@ -258,7 +258,10 @@ def _log_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_to_knn_top5(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The typed log straight to the five best tracks per user; every rating trains."""
-    ratings = _log_ratings(spark, tables_dir)
+    return _top_from_log_ratings(_log_ratings(spark, tables_dir), n)
+
+
+def _top_from_log_ratings(ratings: DataFrame, n: int = 5) -> DataFrame:
     train = ratings.select("user_id", "track_id", "rating")
     scores = neighbors.knn_scores(neighbor_lists(train), train, KEPT_NEIGHBORS)
     recs = recommend.rank_by_score(scores, n)
@@ -287,13 +290,14 @@ def taste_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     A user's genre is the one held by most of their rated tracks, ties to
     the smallest, untagged tracks ignored.
     """
-    recs = log_to_knn_top5(spark, tables_dir)
+    log_ratings = _log_ratings(spark, tables_dir)
+    recs = _top_from_log_ratings(log_ratings)
     tags = read_table(spark, tables_dir, TRACK_TAGS).distinct()
     per_tag = (tags.select("track_key", F.lower(F.trim("tag")).alias("tag"), "tag_count")
                .groupBy("track_key", "tag").agg(F.sum("tag_count").alias("_weight")))
     genre = per_tag.groupBy("track_key").agg(
         F.min_by("tag", F.struct((-F.col("_weight")).alias("w"), F.col("tag"))).alias("genre"))
-    ratings = _log_ratings(spark, tables_dir).select("user_key", "track_key").distinct()
+    ratings = log_ratings.select("user_key", "track_key").distinct()
     held = (ratings.join(genre, "track_key").groupBy("user_key", "genre")
             .agg(F.count(F.lit(1)).alias("_tracks")))
     favourite = held.groupBy("user_key").agg(
@@ -305,7 +309,7 @@ def taste_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, tables_dir: str, k: int = KEPT_NEIGHBORS,
-                         bands: int = 8, window: int = 10, seed: int = 0) -> DataFrame:
+                         band_bits: int = 8, seed: int = 0) -> DataFrame:
     """Likely nearest neighbours from hashed rating vectors, without the co-rating self-join.
 
     Same columns and ranking rules as ``top_neighbors``; every reported
@@ -315,6 +319,6 @@ def approx_similar_users(spark: SparkSession, tables_dir: str, k: int = KEPT_NEI
 
     train = _train(spark, tables_dir)
     active = neighbors.active_users(train, MIN_COMMON)
-    candidates = lsh.candidate_pairs(lsh.simhash_signatures(active, seed), bands, window)
+    candidates = lsh.candidate_pairs(lsh.simhash_signatures(active, seed), band_bits)
     similarity = lsh.pair_cosine(candidates, active)
     return neighbors.top_neighbors(similarity, k, MIN_COMMON)

@@ -182,7 +182,7 @@ def track_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings of both are averaged first.  It ranks a fallback list for users
     who have no neighbours.
     """
-    ratings = prepare.ratings_with_keys(read_table(spark, tables_dir, PLAY_LOG))
+    ratings = bin_ratings(spark, tables_dir)
     per_listener = ratings.groupBy("track_key", "user_key").agg(
         F.sum("play_count").alias("_plays"), F.avg("rating").alias("_rating"))
     return per_listener.groupBy("track_key").agg(

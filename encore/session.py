@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Folders that write_and_read made, by the table that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def build_session(master: str | None = None, app_name: str = "encore",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -102,4 +107,19 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     """
     path = workspace(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the files behind tables that ``write_and_read`` returned.
+
+    For iterated tables that later steps have replaced: nothing may read them
+    any more.  Other tables are left alone.
+    """
+    for table in stored:
+        if path := _written.pop(table, None):
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -94,7 +94,9 @@ def split_rating_lines(lines: DataFrame, file_col: str = "file_name") -> DataFra
     return (lines.where(_is_data_line(line))
             .select(F.col(file_col).alias("file_name"),
                     F.col("line_no").cast("bigint").alias("line_no"),
-                    F.inline(F.array(record))))
+                    F.inline(F.array(record)))
+            # An empty unquoted field is decoded as null, but an empty label is a label.
+            .withColumn("f2", F.coalesce("f2", F.lit(""))))
 
 
 def scan_ratings(lines: DataFrame, file_col: str = "file_name",
@@ -156,7 +158,8 @@ def write_ratings_csv(ratings: DataFrame, path: str, mode: str = "errorifexists"
     """Write rating rows as CSV with the six-column header and the index first.
 
     Fields are quoted only when they hold a comma, quote or line break;
-    quotes are doubled; leading and trailing spaces are kept.
+    quotes are doubled; leading and trailing spaces are kept.  Null and empty
+    labels are both written as an empty field and read back as empty.
     """
     out = ratings.select(*[F.col(c).alias(h) for c, h in zip(RATING_COLUMNS, HEADER_NAMES)])
     (out.write.mode(mode)
@@ -168,7 +171,7 @@ def write_ratings_csv(ratings: DataFrame, path: str, mode: str = "errorifexists"
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "")
-     .option("emptyValue", '""')
+     .option("emptyValue", "")
      .csv(path))
 
 

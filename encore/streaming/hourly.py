@@ -55,12 +55,16 @@ def flush_open_hours(spark: SparkSession, landing_dir: str, schema: T.StructType
 
 
 def closed_hours(spark: SparkSession, output_dir: str, include_flushed: bool = True) -> DataFrame:
-    """Hours emitted by the stream, plus the end-of-input flush when present."""
+    """Hours emitted by the stream, plus the end-of-input flush when present.
+
+    A stream that goes on after a flush emits the flushed hours itself; its
+    rows then take their place.
+    """
     hours = spark.read.parquet(output_dir).select("window_start", "plays")
     if include_flushed:
         try:
             flushed = spark.read.parquet(f"{output_dir.rstrip('/')}_open").select("window_start", "plays")
-            hours = hours.unionByName(flushed)
+            hours = hours.unionByName(flushed.join(hours, "window_start", "left_anti"))
         except AnalysisException:  # the input has not been finished yet
             pass
     return hours

@@ -1,21 +1,23 @@
-"""Daily incremental merge of new plays into the stored counts and ratings table.
-
-Instead of rebuilding the table from the whole log, each day's newly
-received plays are cleaned, counted and merged: existing counts grow, new
-keys are inserted, and only the users touched by the day are re-rated.  The
-store is a sequence of table versions plus a log of applied batches, both
-written before the version is published, so applying a batch twice is a
-no-op and an interrupted merge leaves the previous version intact.
+"""Play counts and ratings kept in user buckets, merged batch by batch.
+
+Users are dealt to a fixed number of buckets by a hash.  Merging a batch reads and
+rewrites only the buckets of the batch's users; all others keep their files.
+Each batch writes its buckets as a new version and is recorded after that,
+so applying a batch twice changes nothing and an interrupted merge leaves the
+table as it was.  Readers take the newest recorded version of every bucket.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from encore.operators.prepare import bin_ratings, clean_plays, play_counts
+from encore.session import materialize
 
 TABLE_SCHEMA = T.StructType([
     T.StructField("user_key", T.StringType()),
@@ -24,73 +26,67 @@ TABLE_SCHEMA = T.StructType([
     T.StructField("play_count", T.LongType()),
     T.StructField("rating", T.IntegerType()),
 ])
-APPLIED_SCHEMA = "batch string, version bigint"
+KEYS = ("user_key", "track_key", "song")
+# Fixed for the life of a store: it decides where a user's rows are.
+BUCKETS = 64
+APPLIED_SCHEMA = "batch string, version bigint, buckets array<int>"
 
 
-def _applied(spark: SparkSession, store: str) -> DataFrame:
+def applied_batches(spark: SparkSession, store: str) -> dict[str, tuple[int, list[int]]]:
+    """Version and rewritten buckets of each applied batch."""
     try:
-        return spark.read.schema(APPLIED_SCHEMA).parquet(f"{store}/applied")
+        rows = spark.read.schema(APPLIED_SCHEMA).parquet(f"{store}/applied").collect()
     except AnalysisException:  # no batch applied yet
-        return spark.createDataFrame([], APPLIED_SCHEMA)
+        return {}
+    return {r["batch"]: (r["version"], r["buckets"]) for r in rows}
 
 
-def applied_batches(spark: SparkSession, store: str) -> dict[str, int]:
-    """Applied batch name -> table version (one row per applied batch)."""
-    return {r["batch"]: r["version"] for r in _applied(spark, store).collect()}
-
-
-def _read_version(spark: SparkSession, store: str, version: int | None) -> DataFrame:
-    if not version:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{store}/table/version={version}")
+def _read(spark: SparkSession, store: str, applied: dict, buckets: set[int] | None = None) -> DataFrame:
+    """The current rows of all or some buckets."""
+    newest: dict[int, int] = {}
+    for version, rewritten in applied.values():
+        for bucket in rewritten:
+            newest[bucket] = max(version, newest.get(bucket, 0))
+    paths = [f"{store}/table/version={v}/bucket={b}" for b, v in sorted(newest.items())
+             if buckets is None or b in buckets]
+    return spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TABLE_SCHEMA)
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The latest published version of the table (empty before the first batch)."""
-    versions = applied_batches(spark, store).values()
-    return _read_version(spark, store, max(versions) if versions else None)
+    """The table after all applied batches (empty before the first)."""
+    return _read(spark, store, applied_batches(spark, store))
 
 
 def merge_batch(spark: SparkSession, store: str, batch: str, plays: DataFrame,
-                applied: dict[str, int] | None = None) -> bool:
-    """Merge one batch of typed-log plays; returns False if it was already applied.
-
-    The new version is written first and the batch recorded after, so an
-    interrupted merge is simply redone (its half-written version folder is
-    overwritten) and a finished one is never applied again.
-    """
+                applied: dict[str, tuple[int, list[int]]] | None = None) -> bool:
+    """Merge one batch of typed-log plays; returns False if it was already applied."""
     applied = applied_batches(spark, store) if applied is None else applied
     if batch in applied:
         return False
-    previous = max(applied.values()) if applied else None
-    version = (previous or 0) + 1
-    table = _read_version(spark, store, previous)
-    new_counts = play_counts(clean_plays(plays, keep=()))
-    keys = ["user_key", "track_key", "song"]
-    merged = (table.select(*keys, "play_count")
-              .join(new_counts.withColumnRenamed("play_count", "_new"), keys, "full_outer")
-              .select(*keys, (F.coalesce("play_count", F.lit(0)) + F.coalesce("_new", F.lit(0)))
-                      .cast("bigint").alias("play_count")))
-    touched = new_counts.select("user_key").distinct()
-    rerated = bin_ratings(merged.join(touched, "user_key", "left_semi"))
-    kept = table.join(touched, "user_key", "left_anti")
-    out = kept.unionByName(rerated.select(*TABLE_SCHEMA.fieldNames()))
-    out.write.mode("overwrite").parquet(f"{store}/table/version={version}")
-    spark.createDataFrame([(batch, version)], APPLIED_SCHEMA).write.mode("append").parquet(f"{store}/applied")
-    applied[batch] = version
+    bucket = F.pmod(F.xxhash64("user_key"), F.lit(BUCKETS)).cast("int")
+    new = materialize(play_counts(clean_plays(plays, keep=())))
+    touched = sorted(r["bucket"] for r in new.select(bucket.alias("bucket")).distinct().collect())
+    version = max((v for v, _ in applied.values()), default=0) + 1
+    if touched:
+        merged = (_read(spark, store, applied, set(touched)).select(*KEYS, "play_count").unionByName(new)
+                  .groupBy(*KEYS).agg(F.sum("play_count").alias("play_count")))
+        (bin_ratings(merged).select(*TABLE_SCHEMA.fieldNames(), bucket.alias("bucket"))
+         .repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{store}/table/version={version}"))
+    spark.createDataFrame([(batch, version, touched)], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/applied")
+    applied[batch] = version, touched
     return True
 
 
 def merge_daily(spark: SparkSession, store: str, log: DataFrame, day_col: str = "received_at") -> list[str]:
-    """Apply the log's days (UTC date of ``day_col``) in date order; returns the days applied now.
+    """Apply the log's days (by ``day_col``) in date order; returns the days applied now.
 
-    Only the list of distinct days (one value per day) reaches the driver.
+    Only the list of days reaches the driver.  A day is a time range, which
+    the Parquet scan uses to skip the rest of the log.
     """
-    with_day = log.withColumn("_day", F.date_format(F.to_date(day_col), "yyyy-MM-dd"))
-    days = [r["_day"] for r in with_day.select("_day").distinct().orderBy("_day").collect()]
+    days = [r["day"] for r in log.select(F.to_date(day_col).alias("day")).distinct().orderBy("day").collect()]
     applied = applied_batches(spark, store)
-    done = []
-    for day in days:
-        if merge_batch(spark, store, day, with_day.where(F.col("_day") == day).drop("_day"), applied):
-            done.append(day)
-    return done
+    start = lambda day: F.lit(day).cast("timestamp")
+    return [str(day) for day in days if merge_batch(
+        spark, store, str(day),
+        log.where((F.col(day_col) >= start(day)) & (F.col(day_col) < start(day + timedelta(days=1)))), applied)]

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.binning import equal_width_rating
-from encore.operators import evaluate, factorize, neighbors, recommend, scoring
+from encore.operators import evaluate, factorize, lsh, neighbors, recommend, scoring
 from encore.operators.indexing import dense_index
+from encore.plans import als
 
 
 def test_equal_width_bins_are_right_closed(spark):
@@ -121,7 +122,7 @@ def test_rank1_updates_match_hand_values(spark):
     factors_u = model.users.select(F.col("id").alias("user_id"), "features")
     factors_t = model.tracks.select(F.col("id").alias("track_id"), "features").join(positions, "track_id")
     best = scoring.top_tracks_all_cells(factors_u, factors_t, ratings.select("user_id", "track_id"),
-                                        1, 3, 4, penalty=5.0, block_size=2)
+                                        1, 3, penalty=5.0, block_size=2)
     got = {r.user_id: (r.track_id, round(r.score, 6)) for r in best.collect()}
     assert got == {0: (2, 0.942098), 1: (1, 1.410575), 2: (0, 1.424831)}
 
@@ -198,3 +199,48 @@ def test_log_line_parsing_rules(spark):
     }
     rejects = {r.line_no: r.reason for r in log_line_rejects(df).collect()}
     assert rejects == {5: "too_many_fields", 6: "blank"}
+
+
+def test_salted_scores_of_a_neighbour_shared_by_all(spark):
+    lists = spark.createDataFrame([(u, 1, 0, 0.5 + u / 1000) for u in range(1, 200)],
+                                  "user_id long, rank int, neighbor_id long, cosine double")
+    train = spark.createDataFrame([(0, t, t % 5 + 1) for t in range(70)], "user_id long, track_id long, rating int")
+    plain, salted = (sorted(map(tuple, neighbors.knn_scores(lists, train, block_rows=size).collect())) for size in (10**6, 16))
+    assert plain == salted and len(plain) == 199 * 70
+
+
+def test_a_crowded_band_gives_every_pair(spark):
+    signatures = spark.range(230).select(F.col("id").alias("user_id"), F.lit(5).cast("long").alias("signature"))
+    assert lsh.candidate_pairs(signatures, block_rows=50).count() == 230 * 229 // 2
+
+
+def test_weighted_factorisation_takes_large_ids(spark):
+    rows = [(2**40 + u, -(2**35) - t, (u * t) % 5 + 1) for u in range(12) for t in range(9) if (u + t) % 3]
+    train = spark.createDataFrame(rows, "user_id long, track_id long, rating int")
+    got = als.weighted_predictions(als.fit_weighted(train, rank=4), train).collect()
+    assert {(r.user_id, r.track_id) for r in got} == {r[:2] for r in rows}
+
+
+@pytest.mark.parametrize("exclude", [False, True])
+def test_pruned_ranking_equals_all_scores(spark, exclude):
+    rng = np.random.default_rng(4)
+    users, tracks = rng.normal(size=(30, 4)), rng.normal(size=(90, 4)) * rng.pareto(1, (90, 1))
+    rated = {(u, t) for u in range(30) for t in range(90) if u == 3 or rng.random() < 0.1}
+    frame = lambda name, x, *more: spark.createDataFrame(
+        [(i, row.tolist(), *(i for _ in more)) for i, row in enumerate(x)], ", ".join((f"{name} long, features array<double>", *more)))
+    best = scoring.top_tracks_all_cells(
+        frame("user_id", users), frame("track_id", tracks, "position long"),
+        spark.createDataFrame(sorted(rated), "user_id long, track_id long"), 3, 30, 5.0, exclude, block_size=8)
+    got = {(r.user_id, r["rank"]): r.track_id for r in best.collect()}
+    scores = users @ tracks.T
+    expected = {}
+    for u in range(30):
+        cells = [(-round(scores[u, t] - 5.0 * ((u, t) in rated), 9), t) for t in range(90) if not (exclude and (u, t) in rated)]
+        expected |= {(u, k + 1): t for k, (_, t) in enumerate(sorted(cells)[:3])}
+    assert got == expected
+
+
+def test_only_requested_users_ratings_are_ranked(spark):
+    ratings = spark.createDataFrame([(u, t, 3) for u in range(20) for t in range(5)], "user_id long, track_id long, rating int")
+    assert als.rated_cells(ratings, spark.range(7, 8).withColumnRenamed("id", "user_id")).count() == 5
+    assert als.rated_cells(ratings).count() == 100
