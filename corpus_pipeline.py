@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.byte_bpe import encode_texts
+from encore.llm.columns import unused_name
 from encore.llm.decontaminate import is_contaminated, mark_overlap
 from encore.llm.jobs import BYTE_VOCABULARY, tokenizer_path
 from encore.llm.language import UNKNOWN, is_held_out, learn_filters, predict_language
@@ -24,7 +25,8 @@ from encore.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text has no language: null texts and those without letters."""
     filters = learn_filters(docs.where(~is_held_out()))
-    return predict_language(docs, filters).where(F.col("language.lang") != UNKNOWN).select(*docs.columns)
+    name = unused_name(docs, "language")
+    return predict_language(docs, filters, out_col=name).where(F.col(name)["lang"] != UNKNOWN).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,8 +47,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth stands in the benchmark."""
-    marked = mark_overlap(docs, read_table(spark, tables_dir, "benchmark"))
-    return marked.where(~is_contaminated()).select(*docs.columns)
+    name = unused_name(docs, "overlap")
+    marked = mark_overlap(docs, read_table(spark, tables_dir, "benchmark"), out_col=name)
+    return marked.where(~is_contaminated(name)).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ _SLOT_BITS = 20
 _CELLS = 1 << 19
 # Longer pieces are merged one by one: a row's work grows with the square of its length.
 _LONGEST_ROW = 256
-_CACHED_PIECES = 300_000
+_CACHED_PIECES = 150_000
 _BLOCK_CHARS = 1 << 20
 # A text may be cut here without changing its pieces: none runs from a visible character into a space.
 _CUT = re.compile(r"(?<=\S)(?= )")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import write_and_read
+from encore.session import release, write_and_read
 
 
 def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges never grows and the number of passes is logarithmic in practice.  A
     node's smallest neighbour comes from a partial aggregate, and joins read
     written tables on both sides, so adaptive execution can split a node that
-    holds a large share of the edges.  Every pass is written to the shared folder.
+    holds a large share of the edges.  Every pass is written to the shared folder
+    and replaces the one before.
     """
     edges = write_and_read(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
@@ -49,11 +50,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = write_and_read(both.where("b > a").join(lowest, "a")
                                .select(F.col("b").alias("a"), F.col("low").alias("b"))
                                .where("a <> b").distinct(), "large-star")
-        lowest = write_and_read(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
-        small = large.join(lowest, "a")
-        edges = write_and_read(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
+        least = write_and_read(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
+        small = large.join(least, "a")
+        stars = write_and_read(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                                .union(small.select("a", F.col("low").alias("b")))
                                .where("a <> b").distinct(), "small-star")
+        release(edges, lowest, large, least)
+        edges = stars
         # Equal counts and checksums of two passes: the stars are stable.
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1000003)).first()
         if state == before:

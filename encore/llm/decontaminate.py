@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.columns import unused_name
 from encore.llm.text_udf import text_function
 from encore.llm.words import character_spans, phrase_key, split_words, word_ends
 from encore.session import write_and_read
@@ -88,7 +89,7 @@ def mark_overlap(docs: DataFrame, items: DataFrame, text_col: str = "text", out_
     scanned for in a pass of its own, so memory stays bounded however large the
     benchmark is.  Spans of different slices may then overlap.
     """
-    spark = docs.sparkSession
+    spark, more = docs.sparkSession, unused_name(docs, "more")
     windows = write_and_read(benchmark_windows(items, window=window), "windows")
     total = windows.agg(F.sum(F.octet_length("pattern"))).first()[0] or 0
     slices = max(1, math.ceil(total / slice_bytes))
@@ -100,12 +101,12 @@ def mark_overlap(docs: DataFrame, items: DataFrame, text_col: str = "text", out_
         if k == 0:
             docs = docs.withColumn(out_col, find(F.col(text_col)))
             continue
-        docs = write_and_read(docs.withColumn("_more", find(F.col(text_col))), "overlap")
+        docs = write_and_read(docs.withColumn(more, find(F.col(text_col))), "overlap")
         docs = docs.withColumn(out_col, F.struct(
             F.col(out_col)["n_words"].alias("n_words"),
-            F.array_sort(F.array_union(F.col(out_col)["hit_words"], F.col("_more.hit_words"))).alias("hit_words"),
-            F.array_sort(F.array_union(F.col(out_col)["item_ids"], F.col("_more.item_ids"))).alias("item_ids"),
-            F.concat(F.col(out_col)["spans"], F.col("_more.spans")).alias("spans"))).drop("_more")
+            F.array_sort(F.array_union(F.col(out_col)["hit_words"], F.col(more)["hit_words"])).alias("hit_words"),
+            F.array_sort(F.array_union(F.col(out_col)["item_ids"], F.col(more)["item_ids"])).alias("item_ids"),
+            F.concat(F.col(out_col)["spans"], F.col(more)["spans"]).alias("spans"))).drop(more)
     return docs
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.columns import unused_name
 from encore.session import write_and_read
 
 MIN_WORDS = 50
@@ -91,21 +92,21 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     becomes empty, a null text stays null, and lines without words are cut only
     between repeated lines.  ``count_col`` names a column to receive the number of lines cut.
     """
-    keyed = docs.withColumn("_hash", F.xxhash64(text_col))
+    hashed, own_id, own_hash, own_cut = (unused_name(docs, name) for name in ("hash", "id", "of", "repeats"))
+    keyed = docs.withColumn(hashed, F.xxhash64(text_col))
     repeats = write_and_read(repeated_passages(
-        keyed.select(F.col(id_col).alias("doc_id"), F.col("_hash").alias("text_hash"), F.col(text_col).alias("text")),
-        min_words), "repeats").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_of"),
-                                      F.col("repeats").alias("_repeats"))
+        keyed.select(F.col(id_col).alias("doc_id"), F.col(hashed).alias("text_hash"), F.col(text_col).alias("text")),
+        min_words), "repeats").toDF(own_id, own_hash, own_cut)
     # The ranges grow with the corpus, so they are never broadcast and the plan stays the same at every size.
     repeats = repeats.hint("merge")
-    lines, cut = F.split(text_col, "\n"), F.col("_repeats")
+    lines, cut = F.split(text_col, "\n"), F.col(own_cut)
     # What stays lies between the ranges: after range k - 1 and before range k.
     begins = lambda k: F.when(k == 0, 0).otherwise(F.element_at(cut, F.greatest(k, F.lit(1)))["last"] + 1)
     ends = lambda k: F.when(k == F.size(cut), F.size(lines)).otherwise(
         F.element_at(cut, F.least(k + 1, F.size(cut)))["first"])
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(cut)),
                                  lambda k: F.slice(lines, begins(k) + 1, ends(k) - begins(k))))
-    joined = keyed.join(repeats, keyed[id_col].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_of")), "left")
+    joined = keyed.join(repeats, F.col(id_col).eqNullSafe(F.col(own_id)) & (F.col(hashed) == F.col(own_hash)), "left")
     if count_col:
         joined = joined.withColumn(count_col, F.coalesce(F.aggregate(
             cut, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0)).cast("long"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 10
+ROUNDS = 4
 MIN_COUNT = 16
 _FILTER_BITS = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -8,8 +8,10 @@ can be decoded without the rest.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -25,9 +27,8 @@ from encore.session import workspace, write_and_read
 END_ID = 2
 SHARD_TOKENS = 4 << 20
 _FRAME_BYTES = 8 << 20
-_CACHED_WORDS = 300_000
-_WORDS_AT_ONCE = 2000
-_MARK = "\0"
+_CACHED_WORDS = 200_000
+_TEXTS_AT_ONCE = 100
 
 
 class WordEncoder:
@@ -38,30 +39,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # Their strings in a text are ordinary text.
         self.n_ids = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.mark = self._ids(_MARK)
+        # Where letters and marks are cut apart anyway, a word and its closing marks are learned apart.
+        self.cuts_marks = len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a.,")) == 2
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call, a mark of one token between them."""
-        ids = self._ids(f" {_MARK} ".join(words))
-        cuts = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else []
-        if len(cuts) == len(words) - 1:
-            self.known.update(zip(words, (part[bool(k):].tobytes() for k, part in enumerate(np.split(ids, cuts)))))
-        else:
-            self.known.update((word, self._ids(word).tobytes()) for word in words)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers; none for null."""
-        words = (text or "").replace("\n", " ").split(" ")
+    def _learn(self, words: set[str]) -> None:
+        parts = {}
+        if self.cuts_marks:
+            for word in words:
+                stem = word.rstrip(punctuation)
+                if len(stem) < len(word) and stem and stem[-1].isalnum():
+                    parts[word] = stem, word[len(stem):]
+        new = list(words.difference(parts).union(*parts.values()).difference(self.known))
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = array("I", encoded.ids).tobytes()
+        for word, (stem, marks) in parts.items():
+            self.known[word] = self.known[stem] + self.known[marks]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; none for null."""
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        for k in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[k:k + _WORDS_AT_ONCE])
-        return b"".join(map(self.known.__getitem__, words))
+        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        self._learn(set().union(*words).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in words]
 
 
 @lru_cache(maxsize=2)
@@ -101,10 +102,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                           + np.array([i or 0 for i in ids], "<i8").tobytes() + grammar.to_bytes())
             return pd.DataFrame({"part": [part], "shard": [shard], "path": [path], "n_tokens": [len(tokens)]})
 
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+        groups = (frame[k:k + _TEXTS_AT_ONCE] for frame in frames for k in range(0, len(frame), _TEXTS_AT_ONCE))
+        for group in groups:
+            for doc_id, encoded in zip(group["doc_id"], encoder.encode(group["text"].tolist())):
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
-                texts.append(encoder.encode(text) + end)
+                texts.append(encoded + end)
                 held += len(texts[-1]) // 4
                 if held >= shard_tokens:
                     yield finish()

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.columns import unused_name
 from encore.llm.files import new_name, open_store
 from encore.session import workspace, write_and_read
 
@@ -43,12 +44,13 @@ def mark_revisits(pages: DataFrame, id_col: str, payload_col: str, min_bytes: in
     Only shared payloads are joined, from a written table, so one payload that
     many rows share is split over tasks.
     """
+    origin = unused_name(pages, "origin")
     keyed = pages.withColumn("payload_digest", F.sha2(payload_col, 256))
     shared = write_and_read(
         keyed.where(F.octet_length(payload_col) >= min_bytes).groupBy("payload_digest")
-        .agg(F.min(id_col).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"), "payloads")
+        .agg(F.min(id_col).alias(origin), F.count("*").alias("n")).where("n > 1").drop("n"), "payloads")
     return (keyed.join(shared, "payload_digest", "left")
-            .withColumn("refers_to", F.when(F.col("origin") < F.col(id_col), F.col("origin"))).drop("origin"))
+            .withColumn("refers_to", F.when(F.col(origin) < F.col(id_col), F.col(origin))).drop(origin))
 
 
 def _record(row, date: str) -> bytes:
