@@ -15,10 +15,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from encore.plans import als, approximate, discovery, files, incremental, knn, preparation, serving
+from encore.plans import als, approximate, backtest, discovery, files, incremental, knn, preparation, serving
 from encore.session import build_session
 
-MODULES = (preparation, knn, als, discovery, serving, approximate, incremental)
+MODULES = (preparation, knn, als, discovery, backtest, serving, approximate, incremental)
 
 
 def jobs() -> dict:

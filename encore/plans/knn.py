@@ -148,25 +148,26 @@ def knn_scores(spark: SparkSession, tables_dir: str, k: int = KEPT_NEIGHBORS) ->
     return neighbors.knn_scores(neighbor_lists(train), train, k)
 
 
-def _top_tracks(train: DataFrame, n: int, kept: int, exclude_seen: bool) -> DataFrame:
+def top_tracks(train: DataFrame, n: int, kept: int, exclude_seen: bool) -> DataFrame:
+    """The n best neighbour-scored tracks per user, with or without those rated in training."""
     scores = neighbors.knn_scores(neighbor_lists(train, kept), train, kept)
     return recommend.rank_by_score(scores, n, exclude=train if exclude_seen else None)
 
 
 def knn_top_tracks(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The n best neighbour-scored tracks per user; rated tracks allowed."""
-    return _top_tracks(_train(spark, tables_dir), n, KEPT_NEIGHBORS, False)
+    return top_tracks(_train(spark, tables_dir), n, KEPT_NEIGHBORS, False)
 
 
 def knn_top_unseen(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The n best neighbour-scored tracks per user that the user has not rated in training."""
-    return _top_tracks(_train(spark, tables_dir), n, KEPT_NEIGHBORS, True)
+    return top_tracks(_train(spark, tables_dir), n, KEPT_NEIGHBORS, True)
 
 
 def knn_named_lists(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Each training user's recommended labels, in rank order (empty without neighbours)."""
     train = _train(spark, tables_dir)
-    recs = _top_tracks(train, n, KEPT_NEIGHBORS, False)
+    recs = top_tracks(train, n, KEPT_NEIGHBORS, False)
     names = catalog.track_catalog(
         ratings_csv.scan_track_names(read_table(spark, tables_dir, RATING_EXPORT)), "last")
     return recommend.named_lists(recommend.attach_names(recs, names), train)
@@ -189,7 +190,7 @@ def neighbourless_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """How many users and tracks the neighbour recommendations reach."""
     parts = split_ratings(spark, tables_dir)
-    recs = _top_tracks(parts.train, n, KEPT_NEIGHBORS, False)
+    recs = top_tracks(parts.train, n, KEPT_NEIGHBORS, False)
     seen = recs.join(parts.train.select("user_id", "track_id"), ["user_id", "track_id"], "left_semi")
     # One tagged union and one aggregate: each count reads only its own tag.
     tagged = (parts.train.select(F.lit("user").alias("kind"), F.col("user_id").alias("v"))
@@ -248,9 +249,9 @@ def knn_entry_for_user(spark: SparkSession, tables_dir: str, user_id: int = 10)
 
 # --- straight from the typed log ---------------------------------------------
 
-def _log_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings of the typed log, one per (user_id, track_id), the largest row_id kept."""
-    rows = prepare.ratings_with_keys(read_table(spark, tables_dir, PLAY_LOG))
+def log_ratings(log: DataFrame) -> DataFrame:
+    """Ratings of a typed log, one per (user_id, track_id), the largest row_id kept."""
+    rows = prepare.ratings_with_keys(log)
     last = F.max_by(F.struct("rating", "song", "row_id", "user_key", "track_key"), F.col("row_id"))
     return materialize(rows.groupBy("user_id", "track_id").agg(last.alias("_r"))
                        .select("user_id", "track_id", "_r.*"))
@@ -258,13 +259,14 @@ def _log_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_to_knn_top5(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The typed log straight to the five best tracks per user; every rating trains."""
-    return _top_from_log_ratings(_log_ratings(spark, tables_dir), n)
+    return top_from_log_ratings(log_ratings(read_table(spark, tables_dir, PLAY_LOG)), n)
 
 
-def _top_from_log_ratings(ratings: DataFrame, n: int = 5) -> DataFrame:
+def top_from_log_ratings(ratings: DataFrame, n: int = 5, unseen_only: bool = False) -> DataFrame:
+    """The n best tracks per user with their keys; every rating trains."""
     train = ratings.select("user_id", "track_id", "rating")
     scores = neighbors.knn_scores(neighbor_lists(train), train, KEPT_NEIGHBORS)
-    recs = recommend.rank_by_score(scores, n)
+    recs = recommend.rank_by_score(scores, n, exclude=train if unseen_only else None)
     users = ratings.select("user_id", "user_key").distinct()
     tracks = ratings.groupBy("track_id").agg(
         F.max_by(F.struct("track_key", "song"), F.col("row_id")).alias("_t"))
@@ -275,7 +277,7 @@ def _top_from_log_ratings(ratings: DataFrame, n: int = 5) -> DataFrame:
 
 def knn_sweep_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out neighbour RMSE per size, computed from the typed log."""
-    ratings = _log_ratings(spark, tables_dir).select("user_id", "track_id", "rating")
+    ratings = log_ratings(read_table(spark, tables_dir, PLAY_LOG)).select("user_id", "track_id", "rating")
     split = evaluate.train_test_split(ratings)
     train, test = evaluate.training(split), evaluate.testing(split)
     means = evaluate.user_means(train)
@@ -290,14 +292,14 @@ def taste_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     A user's genre is the one held by most of their rated tracks, ties to
     the smallest, untagged tracks ignored.
     """
-    log_ratings = _log_ratings(spark, tables_dir)
-    recs = _top_from_log_ratings(log_ratings)
+    rated = log_ratings(read_table(spark, tables_dir, PLAY_LOG))
+    recs = top_from_log_ratings(rated)
     tags = read_table(spark, tables_dir, TRACK_TAGS).distinct()
     per_tag = (tags.select("track_key", F.lower(F.trim("tag")).alias("tag"), "tag_count")
                .groupBy("track_key", "tag").agg(F.sum("tag_count").alias("_weight")))
     genre = per_tag.groupBy("track_key").agg(
         F.min_by("tag", F.struct((-F.col("_weight")).alias("w"), F.col("tag"))).alias("genre"))
-    ratings = log_ratings.select("user_key", "track_key").distinct()
+    ratings = rated.select("user_key", "track_key").distinct()
     held = (ratings.join(genre, "track_key").groupBy("user_key", "genre")
             .agg(F.count(F.lit(1)).alias("_tracks")))
     favourite = held.groupBy("user_key").agg(
