@@ -59,8 +59,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     A null role or text counts as empty, and a role that the template doesn't know is
     written like any other but makes ``valid_order`` false.
 
-    One conversation is one value by nature.  Its rows are joined in two steps: runs of
-    turns first, in sorted order, so that a task aggregates before it exchanges rows.
+    One conversation is one text by nature, so all its turns must fit in a task.
     """
     role = F.coalesce("role", F.lit(""))
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
@@ -70,7 +69,6 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         segment(F.lit(template.closing), F.lit(False)))
     chats = turns.select("conv_id", F.struct(
         "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"), of_turn.alias("segments")).alias("t"))
-    # Maps can't be compared but structs can: turn, role and text decide the order.
     ordered = chats.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns"))
     moves = F.create_map(*(F.lit(x) for state, roles in template.follows.items()
                            for r in roles for x in (f"{state}>{r}", r)))
