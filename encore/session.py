@@ -9,8 +9,11 @@ a streaming checkpoint) go in fresh subfolders of that same shared location.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
@@ -28,6 +31,8 @@ RECOMMENDED_CONF = {
 }
 
 
+# Applications whose executors have this package.
+_shared: set[str] = set()
 # Folders that write_and_read made, by the table that reads them.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -75,6 +80,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         "executor can reach (for example on HDFS or object storage).")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, for Python tasks that import it.
+
+    Nothing happens if the package was itself loaded from an archive: then
+    it came with the job's own files.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if package.is_dir() and context.applicationId not in _shared:
+        archive = os.path.join(tempfile.mkdtemp(prefix=f"{package.name}-package-"), package.name)
+        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
+        _shared.add(context.applicationId)
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh, unique subfolder of the checkpoint root for one job output."""
     root = checkpoint_root(spark).rstrip("/")
