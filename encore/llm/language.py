@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.text_udf import text_function
+from encore.session import share_package
 
 UNKNOWN = "und"
 NGRAM = 3
@@ -99,6 +100,7 @@ def learn_filters(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     The sample is drawn by a hash of the text, so it is the same for every
     partitioning.  What reaches the driver is bounded by ``max_ngrams`` per language.
     """
+    share_package(docs.sparkSession)
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}

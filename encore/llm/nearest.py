@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.session import write_and_read
+from encore.session import share_package, write_and_read
 
 NEIGHBOURS = 20
 BLOCK_ROWS = 16_384
@@ -102,6 +102,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS,
     Blocks hold about ``block_rows`` vectors, dealt by a hash of the id, so no
     group grows with the data or with copies of one vector.
     """
+    share_package(queries.sparkSession)
     n_queries, n_vectors = (max(1, -(-table.count() // block_rows)) for table in (queries, vectors))
     deal = lambda table, own, n_own, other, n_other: (
         table.withColumn("size", F.size("vector")).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))

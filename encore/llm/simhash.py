@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components, local_components
 from encore.llm.text_udf import text_function
-from encore.session import write_and_read
+from encore.session import share_package, write_and_read
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -122,6 +122,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = 3) -
     A bucket with many stored fingerprints is cut into blocks and its look-ups
     are repeated for each, so no task holds a whole hot bucket.
     """
+    share_package(prints.sparkSession)
     plan = [(k, *x) for k, x in enumerate(segment_plan(segments, max_bits)) if x[2] >= 0]
     value = lambda offset, width: F.shiftrightunsigned("fingerprint", offset).bitwiseAND((1 << width) - 1)
     stored = prints.select("fingerprint", "node", F.explode(F.array(*(

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from encore.session import share_package
+
 # Characters or bytes handed to a function of many texts at once.
 GROUP_SIZE = 1 << 20
 
@@ -36,6 +39,7 @@ def texts_function(prepare: Callable[[], Callable[[list], list[tuple]]], returns
     and for a projection; it must give equal results for equal values.
     """
     schema = T.StructType.fromDDL(returns)
+    share_package(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fields = [pa.field(f.name, to_arrow_type(f.dataType)) for f in schema]

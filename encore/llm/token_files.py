@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from encore.llm.files import new_name, open_store
 from encore.llm.repair import Grammar
-from encore.session import workspace, write_and_read
+from encore.session import share_package, workspace, write_and_read
 
 END_ID = 2
 SHARD_TOKENS = 4 << 20
@@ -79,6 +79,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     every document; a null text has nothing else.  Documents of equal id are
     ordered by text.  The list has (part, shard, path, n_tokens) of finished files only.
     """
+    share_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
@@ -136,6 +137,7 @@ def read_token_files(shards: DataFrame) -> DataFrame:
     ``start`` counts the tokens of all documents before it; ``ids`` are
     little-endian unsigned 32-bit integers, the closing id included.
     """
+    share_package(shards.sparkSession)
     # Totals by part first, so that one task orders no more rows than there are parts.
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(

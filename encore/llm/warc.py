@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.columns import unused_name
 from encore.llm.files import new_name, open_store
-from encore.session import workspace, write_and_read
+from encore.session import share_package, workspace, write_and_read
 
 RANGE_BYTES = 32 << 20
 FILE_BYTES = 256 << 20
@@ -80,6 +80,7 @@ def write_archives(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES
     Records without a ``refers_to`` are responses, the others revisits.  The
     returned table is written too, and lists finished files only.
     """
+    share_package(records.sparkSession)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,6 +172,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     Revisits have a null payload and the length that their HTTP header states.  An empty
     file has no records; one that ends inside a record raises an error.
     """
+    share_package(files.sparkSession)
     ranges = files.where("size > 0").select("path", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
 
