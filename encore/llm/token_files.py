@@ -27,7 +27,7 @@ from encore.session import share_package, workspace, write_and_read
 END_ID = 2
 SHARD_TOKENS = 4 << 20
 _FRAME_BYTES = 8 << 20
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 400_000
 _TEXTS_AT_ONCE = 100
 
 
