@@ -27,6 +27,8 @@ TABLE_SCHEMA = T.StructType([
     T.StructField("rating", T.IntegerType()),
 ])
 KEYS = ("user_key", "track_key", "song")
+# Days that one merge takes when several are waiting.
+BACKLOG_DAYS = 14
 # Fixed for the life of a store: it decides where a user's rows are.
 BUCKETS = 64
 APPLIED_SCHEMA = "batch string, version bigint, buckets array<int>"
@@ -57,12 +59,17 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
     return _read(spark, store, applied_batches(spark, store))
 
 
-def merge_batch(spark: SparkSession, store: str, batch: str, plays: DataFrame,
-                applied: dict[str, tuple[int, list[int]]] | None = None) -> bool:
+def merge_batch(spark: SparkSession, store: str, batch: str, plays: DataFrame) -> bool:
     """Merge one batch of typed-log plays; returns False if it was already applied."""
-    applied = applied_batches(spark, store) if applied is None else applied
+    applied = applied_batches(spark, store)
     if batch in applied:
         return False
+    _merge(spark, store, [batch], plays, applied)
+    return True
+
+
+def _merge(spark: SparkSession, store: str, batches: list[str], plays: DataFrame, applied: dict) -> None:
+    """Merge the plays of new batches at once and record each of them."""
     bucket = F.pmod(F.xxhash64("user_key"), F.lit(BUCKETS)).cast("int")
     new = materialize(play_counts(clean_plays(plays, keep=())))
     touched = sorted(r["bucket"] for r in new.select(bucket.alias("bucket")).distinct().collect())
@@ -73,20 +80,25 @@ def merge_batch(spark: SparkSession, store: str, batch: str, plays: DataFrame,
         (bin_ratings(merged).select(*TABLE_SCHEMA.fieldNames(), bucket.alias("bucket"))
          .repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{store}/table/version={version}"))
-    spark.createDataFrame([(batch, version, touched)], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/applied")
-    applied[batch] = version, touched
-    return True
+    rows = [(batch, version, touched) for batch in batches]
+    spark.createDataFrame(rows, APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/applied")
+    applied.update({batch: (version, touched) for batch in batches})
 
 
 def merge_daily(spark: SparkSession, store: str, log: DataFrame, day_col: str = "received_at") -> list[str]:
     """Apply the log's days (by ``day_col``) in date order; returns the days applied now.
 
-    Only the list of days reaches the driver.  A day is a time range, which
-    the Parquet scan uses to skip the rest of the log.
+    Only the list of days reaches the driver.  Days are a time range, which
+    the Parquet scan uses to skip the rest of the log.  A backlog is merged
+    ``BACKLOG_DAYS`` days at a time, so catching up rewrites buckets less often.
     """
     days = [r["day"] for r in log.select(F.to_date(day_col).alias("day")).distinct().orderBy("day").collect()]
     applied = applied_batches(spark, store)
+    waiting = [day for day in days if str(day) not in applied]
     start = lambda day: F.lit(day).cast("timestamp")
-    return [str(day) for day in days if merge_batch(
-        spark, store, str(day),
-        log.where((F.col(day_col) >= start(day)) & (F.col(day_col) < start(day + timedelta(days=1)))), applied)]
+    for k in range(0, len(waiting), BACKLOG_DAYS):
+        some = waiting[k:k + BACKLOG_DAYS]
+        plays = log.where((F.col(day_col) >= start(some[0])) & (F.col(day_col) < start(some[-1] + timedelta(days=1)))
+                          & F.to_date(day_col).isin(some))
+        _merge(spark, store, [str(day) for day in some], plays, applied)
+    return [str(day) for day in waiting]
