@@ -1,17 +1,18 @@
-"""Remove passages of lines that already stood in an earlier document or earlier in the text.
-
-A passage is a run of consecutive lines with at least 50 words.  Winnowing finds
-them: every shortest such run around a line is a window, and the smallest line hash
-of each window is its fingerprint.  Two equal passages hold equal windows, so they are
-guaranteed to share fingerprints.  Windows whose fingerprint stands at one position only are
-unique and drop out early.  From each line, windows reach both forwards and backwards;
-together they cover every line of a repeated passage, however long it is.
+"""Remove passages that already stood in an earlier document or earlier in the text.
+
+A passage is a run of at least 50 words, wherever it begins and ends and however it is broken
+into lines.  Every run of exactly 50 words is a window, and a word is cut if some window over it
+stood before.  Listing all windows would take a row per word, so neighbouring windows are
+kept together: some words are marks, chosen by their hash, and windows with the same first
+mark form a block.  Equal windows have equal first marks, so only blocks whose mark is followed by the
+same words elsewhere can hold repeats.  Equal blocks are settled whole; single windows are
+compared only where the blocks of a mark differ, which is at the ends of repeated passages.
 Everything is DataFrame code, and no pairs of documents are ever listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.columns import unused_name
@@ -19,62 +20,85 @@ from encore.session import write_and_read
 
 MIN_WORDS = 50
 
+# One word in so many is a mark; a power of two.
+_MARK_EVERY = 8
+# Words from a mark on that its fingerprint covers.
+_MARK_WORDS = 16
+_BLANKS = " \t\n\x0b\f\r"
+
 _DOC = ("doc_id", "text_hash")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with words: its number, hash, word count and words up to its end."""
-    lines = (docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .select(*_DOC, "line", F.xxhash64("content").alias("hash"),
-                     F.size(F.split(F.trim("content"), r"\s+")).alias("words"), (F.trim("content") != "").alias("full"))
-             .where("full").drop("full")
-             # Rows equal in id and text are one document here and share its fate.
-             .dropDuplicates([*_DOC, "line"]))
-    return lines.withColumn("upto", F.sum("words").over(Window.partitionBy(*_DOC).orderBy("line")))
+def _word_hashes(text: str) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(_BLANKS)), r"\s+"), lambda word: F.xxhash64(word))
+
 
+def _hash_of(first: Column, last: Column) -> Column:
+    """The hash of the words from ``first`` to ``last``, in order."""
+    return F.xxhash64(F.slice("words", first + 1, last - first + 1))
 
-def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The shortest runs of at least ``min_words`` words that begin or end at each line.
 
-    ``docs`` holds (doc_id, text_hash, text).  A run has its first and last line,
-    ``passage``, a hash of its lines in order, and its fingerprint with the line where that stands.
+def passage_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Blocks of neighbouring windows that share their first mark; windows without one stand alone.
+
+    ``docs`` holds (doc_id, text_hash, text).  A block has its first and last word, ``passage``,
+    a hash of its words in order, and ``fingerprint``, which equal windows share.
     """
-    of_doc = Window.partitionBy(*_DOC)
-    reach = {
-        # Lines before which fewer than min_words words have passed since this one began.
-        "ahead": of_doc.orderBy(F.col("upto") - F.col("words")).rangeBetween(0, min_words - 1),
-        "back": of_doc.orderBy("upto").rangeBetween(1 - min_words, 0),
-    }
-    run = lambda over: F.struct(
-        F.min("line").over(over).alias("first"), F.max("line").over(over).alias("last"),
-        F.sum("words").over(over).alias("n_words"), F.xxhash64(F.collect_list("hash").over(over)).alias("passage"),
-        F.min(F.struct("hash", "line")).over(over).alias("mark"))
-    return (_lines(docs).select(*_DOC, *(run(over).alias(name) for name, over in reach.items()))
-            .select(*_DOC, F.explode(F.array("ahead", "back")).alias("run"))
-            .where(F.col("run.n_words") >= min_words)
-            .select(*_DOC, "run.first", "run.last", "run.passage",
-                    F.col("run.mark.hash").alias("fingerprint"), F.col("run.mark.line").alias("mark_line")))
+    size = min(_MARK_WORDS, min_words)
+    n, p, low, near, first = F.size("words"), F.col("mark"), F.col("low"), F.col("near"), F.col("first")
+    final = n - min_words
+    is_mark = lambda i: F.get("words", i).bitwiseAND(_MARK_EVERY - 1) == 0
+    marks = F.filter(F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))), is_mark)
+    # The mark behind the text has no windows of its own and takes those after the last real one.
+    marked = (docs.select(*_DOC, _word_hashes("text").alias("words"))
+              .select(*_DOC, "words", F.concat(marks, F.array(n - size + 1)).alias("marks"))
+              .select(*_DOC, "words", "marks", F.posexplode_outer("marks").alias("k", "mark")))
+    starts = (marked.withColumn("low", F.coalesce(F.get("marks", F.col("k") - 1) + 1, F.lit(0))).where(low <= final)
+              .withColumn("near", F.greatest(low, p - (min_words - size)))
+              .select(*_DOC, "words", "mark", "near", F.explode_outer(F.sequence(low, F.least(near, final))).alias("first")))
+    alone = first < near
+    return (starts.withColumn("last", F.when(alone, first).otherwise(F.least(p, final)) + (min_words - 1))
+            .select(*_DOC, "first", "last", _hash_of(first, F.col("last")).alias("passage"),
+                    F.when(alone, _hash_of(first, F.col("last"))).otherwise(_hash_of(p, p + (size - 1))).alias("fingerprint")))
+
+
+def _mark_repeats(blocks: DataFrame, min_words: int) -> DataFrame:
+    """``blocks`` with ``repeated``: whether an equal one stood before, clear of this one's windows."""
+    place = F.struct(*_DOC, "first")
+    earliest = write_and_read(blocks.groupBy("passage").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
+                              .where("origin < other").select("passage", "origin"), "passages")
+    same_text = (F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
+                 & (F.col("text_hash") == F.col("origin.text_hash")))
+    clear = ~same_text | (F.col("first") >= F.col("origin.first") + min_words)
+    return (blocks.join(earliest, "passage", "left")
+            .withColumn("repeated", F.col("origin").isNotNull() & clear).drop("origin"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_hash, repeats): disjoint ranges of lines that repeat an earlier passage.
+    """(doc_id, text_hash, repeats): disjoint ranges of words that repeat an earlier passage.
 
     Earlier means a smaller document id, or a place before it in the same text that it does not
     overlap.  Fingerprints and passages are grouped by partial aggregates and joined to
     written tables, so one that stands in a large share of all documents is split over tasks.
     """
-    windows = write_and_read(passage_windows(docs, min_words), "windows")
-    place = F.struct(*_DOC, "mark_line")
-    shared = write_and_read(windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-                            .where("a < b").select("fingerprint"), "fingerprints")
-    start = F.struct(*_DOC, F.col("first").alias("first"), F.col("last").alias("last"))
-    earliest = write_and_read(windows.join(shared, "fingerprint", "left_semi").groupBy("passage")
-                              .agg(F.min(start).alias("origin"), F.max(start).alias("other"))
-                              .where("origin < other").select("passage", "origin"), "passages")
-    same_text = (F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
-                 & (F.col("text_hash") == F.col("origin.text_hash")))
-    later = (windows.join(earliest, "passage").where(~same_text | (F.col("first") > F.col("origin.last")))
-             .select(*_DOC, "first", "last").distinct())
+    blocks = write_and_read(passage_blocks(docs, min_words), "blocks")
+    shared = write_and_read(blocks.groupBy("fingerprint").agg(
+        F.count("*").alias("n"), (F.min("passage") < F.max("passage")).alias("mixed"))
+        .where("n > 1").select("fingerprint", "mixed"), "fingerprints")
+    found = write_and_read(blocks.join(shared, "fingerprint").drop("fingerprint"), "found")
+    judged = write_and_read(_mark_repeats(found, min_words).where("repeated or mixed")
+                            .select(*_DOC, "first", "last", "repeated"), "judged")
+    # The first of equal blocks is never repeated itself, so the first place of every window is among these.
+    unsure = (judged.where("not repeated").groupBy(*_DOC).agg(F.collect_set(F.struct("first", "last")).alias("blocks"))
+              .withColumnsRenamed({name: f"own_{name}" for name in _DOC}).hint("merge"))
+    windows = (docs.join(unsure, F.col("doc_id").eqNullSafe(F.col("own_doc_id")) & (F.col("text_hash") == F.col("own_text_hash")))
+               .select(*_DOC, _word_hashes("text").alias("words"), "blocks")
+               .select(*_DOC, "words", F.explode_outer("blocks").alias("block"))
+               .select(*_DOC, "words", F.explode_outer(F.sequence("block.first", F.col("block.last") - (min_words - 1))).alias("first"))
+               .withColumn("last", F.col("first") + (min_words - 1))
+               .select(*_DOC, "first", "last", _hash_of(F.col("first"), F.col("last")).alias("passage")))
+    single = _mark_repeats(write_and_read(windows, "windows"), min_words)
+    later = judged.where("repeated").drop("repeated").unionByName(single.where("repeated").select(*_DOC, "first", "last"))
     # Merge touching ranges: one begins a new island if it starts after all earlier ones ended.
     of_doc = Window.partitionBy(*_DOC).orderBy("first", "last")
     ended = F.max("last").over(of_doc.rowsBetween(Window.unboundedPreceding, -1))
@@ -84,36 +108,59 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return islands.groupBy(*_DOC).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("repeats"))
 
 
+def _close_gap(before: Column, rest: Column, at_start: Column) -> Column:
+    """``rest`` of a text, moved up to where a cut passage began; ``before`` are the blanks that stood before it.
+
+    Whole lines go with one line break; where a line is cut in part, its other part keeps its place.
+    """
+    after = F.regexp_extract(rest, r"\A\s*", 0)
+    body = F.substring(rest, F.length(after) + 1, F.length(rest))
+    # The ends of the text count as line breaks, which are taken off again.
+    at_end = body == ""
+    left, right = F.concat(F.when(at_start, "\n").otherwise(""), before), F.concat(after, F.when(at_end, "\n").otherwise(""))
+    blanks = (F.when(~F.contains(right, F.lit("\n")), left).when(~F.contains(left, F.lit("\n")), right)
+              .otherwise(F.concat(F.regexp_replace(left, r"[^\n]*\z", ""), F.regexp_replace(right, r"\A[^\n]*\n", ""))))
+    begin = F.when(at_start, 2).otherwise(1)
+    length = F.length(blanks) - begin + 1 - F.when(at_end, 1).otherwise(0)
+    return F.concat(F.substring(blanks, begin, F.greatest(length, F.lit(0))), body)
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_words: int = MIN_WORDS, count_col: str | None = None) -> DataFrame:
     """``docs`` with repeated passages cut out of their texts; all rows and columns stay.
 
     The first place of a passage keeps it.  A text that only repeats others
     becomes empty, a null text stays null, and lines without words are cut only
-    between repeated lines.  ``count_col`` names a column to receive the number of lines cut.
+    between repeated words.  ``count_col`` names a column to receive the number of lines
+    that the cut passages stood on.
     """
-    hashed, own_id, own_hash, own_cut = (unused_name(docs, name) for name in ("hash", "id", "of", "repeats"))
+    hashed, own_id, own_hash, own_cut, own_pieces, own_gaps = (
+        unused_name(docs, name) for name in ("hash", "id", "of", "repeats", "pieces", "gaps"))
     keyed = docs.withColumn(hashed, F.xxhash64(text_col))
     repeats = write_and_read(repeated_passages(
         keyed.select(F.col(id_col).alias("doc_id"), F.col(hashed).alias("text_hash"), F.col(text_col).alias("text")),
         min_words), "repeats").toDF(own_id, own_hash, own_cut)
     # The ranges grow with the corpus, so they are never broadcast and the plan stays the same at every size.
     repeats = repeats.hint("merge")
-    lines, cut = F.split(text_col, "\n"), F.col(own_cut)
-    # What stays lies between the ranges: after range k - 1 and before range k.
-    begins = lambda k: F.when(k == 0, 0).otherwise(F.element_at(cut, F.greatest(k, F.lit(1)))["last"] + 1)
-    ends = lambda k: F.when(k == F.size(cut), F.size(lines)).otherwise(
-        F.element_at(cut, F.least(k + 1, F.size(cut)))["first"])
-    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(cut)),
-                                 lambda k: F.slice(lines, begins(k) + 1, ends(k) - begins(k))))
+    cut, pieces, gaps = F.col(own_cut), F.col(own_pieces), F.col(own_gaps)
     joined = keyed.join(repeats, F.col(id_col).eqNullSafe(F.col(own_id)) & (F.col(hashed) == F.col(own_hash)), "left")
+    # Each word with the blanks before it, and the blanks at the end.
+    joined = joined.withColumn(own_pieces, F.when(cut.isNotNull(), F.split(text_col, r"(?<=\S)(?=\s)")))
+    between = lambda begin, end: F.array_join(F.slice(pieces, begin + 1, end - begin), "")
+    next_cut = lambda k: F.coalesce(F.get(cut, k + 1)["first"], F.size(pieces))
+    joined = joined.withColumn(own_gaps, F.transform(cut, lambda r, k: F.struct(
+        F.regexp_extract(F.get(pieces, r["first"]), r"\A\s*", 0).alias("before"),
+        between(r["last"] + 1, next_cut(k)).alias("rest"), (r["first"] == 0).alias("at_start"))))
+    kept = F.concat(between(F.lit(0), cut[0]["first"]),
+                    F.array_join(F.transform(gaps, lambda g: _close_gap(g["before"], g["rest"], g["at_start"])), ""))
     if count_col:
+        lines = lambda r: F.size(F.split(F.btrim(between(r["first"], r["last"] + 1), F.lit(_BLANKS)), "\n"))
         joined = joined.withColumn(count_col, F.coalesce(F.aggregate(
-            cut, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0)).cast("long"))
-    return (joined.withColumn(text_col, F.when(cut.isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+            cut, F.lit(0), lambda n, r: n + lines(r)), F.lit(0)).cast("long"))
+    return (joined.withColumn(text_col, F.when(cut.isNull(), F.col(text_col)).otherwise(kept))
             .select(*docs.columns, *([count_col] if count_col else [])))
 
 
 def line_dedup_report(docs: DataFrame) -> DataFrame:
-    """One row per document: the text without repeated passages and the number of lines cut."""
+    """One row per document: the text without repeated passages and the number of lines they stood on."""
     return drop_repeated_lines(docs.select("doc_id", "text"), count_col="n_removed")
