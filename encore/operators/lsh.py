@@ -24,7 +24,7 @@ from encore.operators.neighbors import DEFAULT_BLOCK_ROWS, salted_join
 
 SIGNATURE_BITS = 64
 # Bits that two users must share in one band to be compared.
-DEFAULT_BAND_BITS = 4
+DEFAULT_BAND_BITS = 3
 
 
 def simhash_signatures(ratings: DataFrame, seed: int = 0) -> DataFrame:

@@ -311,7 +311,7 @@ def taste_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, tables_dir: str, k: int = KEPT_NEIGHBORS,
-                         band_bits: int = 4, seed: int = 0) -> DataFrame:
+                         band_bits: int = 3, seed: int = 0) -> DataFrame:
     """Likely nearest neighbours from hashed rating vectors, without the co-rating self-join.
 
     Same columns and ranking rules as ``top_neighbors``; every reported

@@ -133,4 +133,4 @@ def test_hashed_neighbours_are_true_similarities_with_good_recall(spark, tables)
     for pair, (cosine, n_common, _) in approx.items():
         assert abs(exact_pairs[pair][0] - cosine) < 1e-12 and exact_pairs[pair][1] == n_common >= 10
     exact_top = {(r.user_id, r.neighbor_id) for r in knn.top_neighbors(spark, tables, k=10).collect()}
-    assert len(set(approx) & exact_top) >= 0.5 * len(exact_top)
+    assert len(set(approx) & exact_top) >= 0.9 * len(exact_top)
