@@ -29,6 +29,8 @@ TABLE_SCHEMA = T.StructType([
 KEYS = ("user_key", "track_key", "song")
 # Days that one merge takes when several are waiting.
 BACKLOG_DAYS = 14
+# The batch of the plays without a time.
+UNDATED = "undated"
 # Fixed for the life of a store: it decides where a user's rows are.
 BUCKETS = 64
 APPLIED_SCHEMA = "batch string, version bigint, buckets array<int>"
@@ -91,8 +93,10 @@ def merge_daily(spark: SparkSession, store: str, log: DataFrame, day_col: str =
     Only the list of days reaches the driver.  Days are a time range, which
     the Parquet scan uses to skip the rest of the log.  A backlog is merged
     ``BACKLOG_DAYS`` days at a time, so catching up rewrites buckets less often.
+    Plays without a time are a batch of their own, ``UNDATED``, after the days.
     """
-    days = [r["day"] for r in log.select(F.to_date(day_col).alias("day")).distinct().orderBy("day").collect()]
+    found = [r["day"] for r in log.select(F.to_date(day_col).alias("day")).distinct().orderBy("day").collect()]
+    days = [day for day in found if day is not None]
     applied = applied_batches(spark, store)
     waiting = [day for day in days if str(day) not in applied]
     start = lambda day: F.lit(day).cast("timestamp")
@@ -101,4 +105,7 @@ def merge_daily(spark: SparkSession, store: str, log: DataFrame, day_col: str =
         plays = log.where((F.col(day_col) >= start(some[0])) & (F.col(day_col) < start(some[-1] + timedelta(days=1)))
                           & F.to_date(day_col).isin(some))
         _merge(spark, store, [str(day) for day in some], plays, applied)
-    return [str(day) for day in waiting]
+    undated = [UNDATED] if None in found and UNDATED not in applied else []
+    if undated:
+        _merge(spark, store, undated, log.where(F.col(day_col).isNull()), applied)
+    return [str(day) for day in waiting] + undated

@@ -55,6 +55,18 @@ def test_merge_rewrites_touched_buckets_only(spark, sf0001, tmp_path):
     assert total == sum(merge.play_counts(merge.clean_plays(x)).agg(F.sum("play_count")).first()[0] or 0 for x in (log, one))
 
 
+def test_daily_merge_keeps_plays_with_and_without_a_time(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "play_log")
+    # Made up for the test: two days, and a third of the plays without a time.
+    times = [datetime(2026, 3, 1, 12), datetime(2026, 3, 2, 12), None]
+    some = [r.asDict() | {"received_at": times[k % 3]} for k, r in enumerate(log.limit(90).collect())]
+    plays = spark.createDataFrame([tuple(r[c] for c in log.columns) for r in some], log.schema)
+    assert merge.merge_daily(spark, str(tmp_path), plays) == ["2026-03-01", "2026-03-02", merge.UNDATED]
+    assert merge.merge_daily(spark, str(tmp_path), plays) == []
+    expected = merge.play_counts(merge.clean_plays(plays, keep=()))
+    assert rows(merge.current_table(spark, str(tmp_path)).select(expected.columns)) == rows(expected)
+
+
 def test_requests_late_retried_and_with_a_new_model(spark, sf001, tmp_path):
     landing, model, out, checkpoint = (str(tmp_path / d) for d in ("landing", "model", "out", "checkpoint"))
     publish_neighbor_model(spark, sf001, model, 1)
