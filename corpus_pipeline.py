@@ -8,6 +8,7 @@ columns of the documents table.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from encore.llm.byte_bpe import encode_texts
 from encore.llm.columns import unused_name
 from encore.llm.decontaminate import is_contaminated, mark_overlap
 from encore.llm.jobs import BYTE_VOCABULARY, tokenizer_path
-from encore.llm.language import UNKNOWN, is_held_out, learn_filters, predict_language
+from encore.llm.language import UNKNOWN, LanguageFilters, is_held_out, learn_filters, predict_language
 from encore.llm.line_dedup import drop_repeated_lines
 from encore.llm.simhash import near_duplicates
 from encore.session import workspace, write_and_read
@@ -25,6 +26,9 @@ from encore.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text has no language: null texts and those without letters."""
     filters = learn_filters(docs.where(~is_held_out()))
+    if not filters.languages:
+        # Without labels nothing tells languages apart: every text with letters is in the same, unnamed one.
+        filters = LanguageFilters.build({"": np.zeros(0, np.uint64)})
     name = unused_name(docs, "language")
     return predict_language(docs, filters, out_col=name).where(F.col(name)["lang"] != UNKNOWN).select(*docs.columns)
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from encore.llm.byte_bpe import PATTERN, ByteEncoder
@@ -45,6 +46,12 @@ def test_stages_take_effect(spark, tables):
     assert set(clean) == {None, 1, 2, 4, 5, 9, 11}
 
 
+def test_unlabelled_texts_stay(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, tables).collect()
+    assert {r.doc_id for r in kept} == {None, 1, 2, 3, 4, 5, 6, 9, 11}
+
+
 def test_run_gives_tokens_of_what_is_left(spark, tables):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, tables).collect()}
     with open(tokenizer_path(BYTE_VOCABULARY), "rb") as file:
