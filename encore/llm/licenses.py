@@ -47,6 +47,8 @@ PERMISSIVE = frozenset({"mit", "apache", "bsd", "isc", "cc-by", "cc0", "unlicens
 _WEIGHT = {"tag": 0.95, "name": 0.7, "notice": 0.6}
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
+# Identifiers end in a letter, digit or plus, so closing marks of comments and sentences stay outside.
+_STEP = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?)")
 _EXPRESSION = re.compile(r"[\s:]*([A-Za-z0-9.+() \t-]*)")
 
 _FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
@@ -88,6 +90,23 @@ def to_postfix(expression: str) -> list[str] | None:
     return output + stack[::-1]
 
 
+def leading_expression(text: str) -> str:
+    """The longest well-formed expression that ``text`` begins with; empty if there is none."""
+    at, end, depth, want_operand = 0, 0, 0, True
+    while step := _STEP.match(text, at):
+        token, at = step[1], step.end()
+        operator = token.lower() in _PRECEDENCE
+        if want_operand == (operator or token == ")"):
+            break
+        depth += (token == "(") - (token == ")")
+        if depth < 0:
+            break
+        want_operand = operator or token == "("
+        if not want_operand and not depth:
+            end = at
+    return text[:end]
+
+
 def evaluate(postfix: list[str], accepted: frozenset[str] = PERMISSIVE) -> tuple[bool, set[str]]:
     """Whether the accepted licences satisfy the expression, and the licence families it names.
 
@@ -127,7 +146,8 @@ def _scanner():
         base_labels = set()
         for position, (_, (size, kind, label)) in zip(last.tolist(), hits):
             if kind == "tag":
-                tail = _EXPRESSION.match(text, int(character_spans(text)[1][position]))[1].strip()
+                tail = _EXPRESSION.match(text, int(character_spans(text)[1][position]))[1]
+                tail = leading_expression(tail)
                 postfix = to_postfix(tail)
                 if postfix is None:
                     continue

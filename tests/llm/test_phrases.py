@@ -68,6 +68,16 @@ def test_license_places_and_expressions(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_expression_ends_where_other_text_begins(spark):
+    texts = {"<!-- SPDX-License-Identifier: Apache-2.0 -->": "apache", "SPDX-License-Identifier: MIT This file is": "mit",
+             "<!-- SPDX-License-Identifier: MIT-->": "mit", "SPDX-License-Identifier: (MIT OR ISC) (see below)": "isc,mit",
+             "SPDX-License-Identifier: GPL-2.0+ OR MIT.": "gpl,mit", "SPDX-License-Identifier: MIT) or": "mit",
+             "SPDX-License-Identifier: (MIT or": "", "SPDX-License-Identifier: -- MIT": ""}
+    got = license_report(document_table(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(texts.values()))
+    assert all((r.score > 0) == bool(r.labels) for r in got)
+
+
 def test_expression_precedence():
     assert evaluate(to_postfix("GPL-3.0 AND MIT OR Apache-2.0"))[0]
     assert not evaluate(to_postfix("GPL-3.0 AND (MIT OR Apache-2.0)"))[0]
