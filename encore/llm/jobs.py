@@ -11,12 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.llm.alignment import alignment_report
 from encore.llm.byte_bpe import token_report
 from encore.llm.decontaminate import overlap_report
 from encore.llm.language import language_report
 from encore.llm.licenses import license_report
 from encore.llm.line_dedup import line_dedup_report
 from encore.llm.nearest import nearest_report
+from encore.llm.packing import packing_report
 from encore.llm.simhash import near_duplicate_report
 from encore.llm.token_files import token_file_report
 from encore.llm.warc import archive_report
@@ -24,6 +26,8 @@ from encore.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -73,3 +77,14 @@ def document_byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: st
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that stood earlier in the corpus."""
     return line_dedup_report(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level tokens of every document line up with its sentence pieces."""
+    return alignment_report(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir),
+                            tokenizer_path(PIECE_MODEL, tokenizer_dir))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the tokens of every document stand in training sequences of equal length."""
+    return packing_report(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
