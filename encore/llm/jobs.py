@@ -19,6 +19,7 @@ from encore.llm.licenses import license_report
 from encore.llm.line_dedup import line_dedup_report
 from encore.llm.nearest import nearest_report
 from encore.llm.packing import packing_report
+from encore.llm.ranked_search import search_documents
 from encore.llm.simhash import near_duplicate_report
 from encore.llm.token_files import token_file_report
 from encore.llm.warc import archive_report
@@ -88,3 +89,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where the tokens of every document stand in training sequences of equal length."""
     return packing_report(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
