@@ -13,42 +13,40 @@ the sparse ratings:
 * the Gram matrix ``Y'Y`` is summed per partition in NumPy; only one
   rank x rank partial per partition reaches the driver, which adds them
   and inverts the small matrix;
-* the right-hand sides are a join of ratings to factors and a grouped sum
-  (partial aggregation map-side, so a hot user or track never sits whole
-  in one task);
-* the solve multiplies each right-hand side by that inverse, in NumPy
-  batches inside the tasks.
+* ratings are cut into blocks once by user and once by track
+  (``encore.operators.rating_blocks``); a half-step sends each block the factor
+  rows it needs and never moves a rating;
+* each block sums its right-hand sides and multiplies them by that inverse in NumPy.
 
 Training RMSE over all n_users x n_tracks cells needs no dense matrix::
 
     SSE = sum_rated r^2 - 2 * sum_rated r * x_u.y_i + sum_jk (X'X)_jk (Y'Y)_jk
 
-and ``sum_rated r * x_u.y_i = sum_i y_i . c_i`` where ``c_i`` is the track
-step's own right-hand side, so the error costs no extra pass.
+and ``sum_rated r * x_u.y_i = sum_i y_i . c_i`` where ``c_i = (X'X + reg * n_tracks * I) y_i``
+is the track step's own right-hand side.  Summed over all tracks that is a product
+of two small matrices, so the error costs no extra pass.
 
 Factor tables: ``id bigint, features array<double>``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.hashing import unit_interval_hash
-from encore.session import materialize, release, write_and_read
+from encore.operators.rating_blocks import RatingBlocks, feature_matrix
+from encore.session import release, write_and_read
 
 RANK = 15
 REG = 0.001
 ITERATIONS = 10
 
-# A factor table below this many bytes is broadcast to the rating join.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-
-
 @dataclass
 class RatingStats:
     n_users: int
@@ -85,83 +83,31 @@ def constant_factors(ids: DataFrame, value: float = 1.0, rank: int = RANK) -> Da
                       F.array_repeat(F.lit(float(value)), rank).alias("features"))
 
 
-def _partial_gram(rank: int, extra_col: str | None):
-    """Per-partition ``F'F`` (and the sum of ``extra_col``): one output row per partition."""
-
-    def partial(batches):
-        g = np.zeros((rank, rank))
-        extra = 0.0
-        for pdf in batches:
-            if len(pdf):
-                f = np.stack(pdf["features"].to_numpy())
-                g += f.T @ f
-                if extra_col:
-                    extra += float(pdf[extra_col].sum())
-        yield pd.DataFrame({"gram": [g.reshape(-1)], "extra": [extra]})
-
-    return partial
-
-
-def gram(factors: DataFrame, rank: int, extra_col: str | None = None) -> tuple[np.ndarray, float]:
-    """``F'F`` as a rank x rank NumPy matrix, and the total of ``extra_col``.
+def gram(factors: DataFrame, rank: int) -> np.ndarray:
+    """``F'F`` as a rank x rank NumPy matrix.
 
     Each partition reduces its rows to one rank x rank partial sum in NumPy;
     only those partials (one per partition, independent of the row count)
     reach the driver, which adds them.
     """
-    cols = ["features"] + ([extra_col] if extra_col else [])
-    partials = (factors.select(*cols)
-                .mapInPandas(_partial_gram(rank, extra_col), "gram array<double>, extra double")
-                .collect())
-    g = np.zeros((rank, rank))
-    extra = 0.0
-    for row in partials:
-        g += np.asarray(row["gram"]).reshape(rank, rank)
-        extra += row["extra"]
-    return g, extra
-
-
-def _solver(inverse: np.ndarray, key: str, rank: int, with_dot: bool):
-    """Multiply each row's right-hand side by the shared inverse, in NumPy batches."""
-
-    def solve(batches):
-        for pdf in batches:
-            b = pdf[[f"_b{j}" for j in range(rank)]].to_numpy(dtype=float)
-            x = b @ inverse.T
-            out = pd.DataFrame({"id": pdf[key].to_numpy(), "features": list(x)})
-            if with_dot:
-                out["_rdot"] = (x * b).sum(axis=1)
-            yield out
-
-    return solve
-
-
-def _fixed_side(fixed: DataFrame, key: str, n_rows: int, rank: int) -> DataFrame:
-    side = fixed.select(F.col("id").alias(key), "features")
-    if n_rows * (8 * rank + 48) <= BROADCAST_LIMIT_BYTES:
-        return F.broadcast(side)
-    return side
-
-
-def half_step(ratings: DataFrame, fixed: DataFrame, fixed_gram: np.ndarray,
-              solve_key: str, fixed_key: str, n_solve: int, n_fixed: int,
-              rank: int, reg: float = REG, with_dot: bool = False) -> DataFrame:
-    """Solve every ``solve_key`` row's factors given the other side's factors.
-
-    ``(G + reg * n_solve * I)^-1 * sum r * f`` for each row, G being the
-    Gram matrix of ``fixed``.  The sums are a Spark join and grouped
-    aggregate; the rank x rank solve runs per batch in NumPy.  With
-    ``with_dot`` the output also carries ``_rdot`` = new factors .
-    right-hand side, which the RMSE needs.
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((rank, rank))
+        for batch in batches:
+            rows = feature_matrix(batch["features"], rank)
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_pydict({"gram": [total.ravel()]})
+
+    partials = factors.select("features").mapInArrow(partial, "gram array<double>").collect()
+    return sum((np.reshape(row["gram"], (rank, rank)) for row in partials), np.zeros((rank, rank)))
+
+
+def half_step(blocks: RatingBlocks, fixed: DataFrame, fixed_gram: np.ndarray, n_solve: int, rank: int,
+              reg: float = REG) -> DataFrame:
+    """Solve the factors of every id that ``blocks`` are cut by, given the other side's factors.
+
+    ``(G + reg * n_solve * I)^-1 * sum r * f`` for each row, G being the Gram matrix of ``fixed``.
     """
-    inverse = np.linalg.inv(fixed_gram + reg * n_solve * np.eye(rank))
-    joined = ratings.select(solve_key, fixed_key, "rating").join(
-        _fixed_side(fixed, fixed_key, n_fixed, rank), fixed_key)
-    r = F.col("rating").cast("double")
-    rhs = joined.groupBy(solve_key).agg(
-        *[F.sum(r * F.col("features")[j]).alias(f"_b{j}") for j in range(rank)])
-    schema = "id bigint, features array<double>" + (", _rdot double" if with_dot else "")
-    return rhs.mapInPandas(_solver(inverse, solve_key, rank, with_dot), schema)
+    return blocks.weighted_sums(fixed, rank, np.linalg.inv(fixed_gram + reg * n_solve * np.eye(rank)))
 
 
 def full_rmse(sum_sq: float, cross: float, user_gram: np.ndarray, track_gram: np.ndarray,
@@ -182,23 +128,23 @@ def fit(ratings: DataFrame, initial_tracks: DataFrame, rank: int = RANK, reg: fl
     more than one half-step.  Only the last factors are kept.
     """
     stats = stats or rating_stats(ratings)
-    tracks = materialize(initial_tracks)
-    track_gram, _ = gram(tracks, rank)
-    users = None
+    by_user = RatingBlocks.cut(ratings, "user_id", "track_id")
+    by_track = RatingBlocks.cut(ratings, "track_id", "user_id")
+    users, tracks = None, write_and_read(initial_tracks, "als-tracks")
+    track_gram = gram(tracks, rank)
     history: list[float] = []
     for _ in range(iterations):
         replaced = [f for f in (users, tracks) if f is not None]
-        users = write_and_read(half_step(ratings, tracks, track_gram, "user_id", "track_id",
-                                         stats.n_users, stats.n_tracks, rank, reg), "als-users")
-        user_gram, _ = gram(users, rank)
-        tracks = write_and_read(half_step(ratings, users, user_gram, "track_id", "user_id",
-                                          stats.n_tracks, stats.n_users, rank, reg, with_dot=True),
-                                "als-tracks")
-        track_gram, cross = gram(tracks, rank, "_rdot")
+        users = write_and_read(half_step(by_user, tracks, track_gram, stats.n_users, rank, reg), "als-users")
+        user_gram = gram(users, rank)
+        tracks = write_and_read(half_step(by_track, users, user_gram, stats.n_tracks, rank, reg), "als-tracks")
+        track_gram = gram(tracks, rank)
         release(*replaced)
-        history.append(full_rmse(stats.sum_sq, float(cross or 0.0), user_gram, track_gram,
-                                 stats.n_users, stats.n_tracks))
-    return FactorModel(users, tracks.select("id", "features"), rank, history)
+        cross = float(np.sum((user_gram + reg * stats.n_tracks * np.eye(rank)) * track_gram))
+        history.append(full_rmse(stats.sum_sq, cross, user_gram, track_gram, stats.n_users, stats.n_tracks))
+    by_user.release()
+    by_track.release()
+    return FactorModel(users, tracks, rank, history)
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -227,7 +173,6 @@ def model_rmse(ratings: DataFrame, users: DataFrame, tracks: DataFrame, rank: in
     model = FactorModel(users, tracks, rank)
     scored = cell_scores(ratings.select("user_id", "track_id", "rating"), model)
     cross = scored.agg(F.sum(F.col("rating") * F.col("score")).alias("c")).first()["c"] or 0.0
-    user_gram, _ = gram(users, rank)
-    track_gram, _ = gram(tracks, rank)
+    user_gram, track_gram = gram(users, rank), gram(tracks, rank)
     value = full_rmse(stats.sum_sq, float(cross), user_gram, track_gram, stats.n_users, stats.n_tracks)
     return spark.createDataFrame([(value, stats.n_users * stats.n_tracks)], "rmse double, n_cells bigint")
