@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.byte_level import ByteLevelEncoder
+from encore.llm.byte_level import ByteLevelEncoder, id_array
 from encore.session import release, share_package, write_and_read
 
 RANGE_BYTES = 1 << 16
@@ -105,7 +105,7 @@ class Aligner:
         raw, a, b = text.encode(), self.a.encode(text), self.b.encode(text[1:])
         if b"".join(map(self.b_bytes.__getitem__, b)) != raw:
             return None
-        a, b = a.astype(np.int64), np.array(b, np.int64)
+        a, b = a.astype(np.int64), id_array(b).astype(np.int64)
         return Tokens(a, start + np.cumsum(self.a_lengths[a]), b, start + np.cumsum(self.b_lengths[b]))
 
     def close(self, tokens: Tokens) -> Groups:

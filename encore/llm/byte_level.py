@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -21,7 +22,7 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 # How texts are cut into pieces: in general, and where white space never stands in longer runs.
 _PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _PLAIN_PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
-_RARE_SPACES = "\t\v\f\r\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+_RARE_SPACES = "\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _NOT_PLAIN = ("  ", "\n\n", " \n", "\n ", *_RARE_SPACES)
 
 
@@ -56,10 +57,15 @@ class ByteLevelEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers."""
         encoding = self.general if any(s in text for s in _NOT_PLAIN) else self.plain
-        ids = [np.array(encoding.encode_ordinary(part), "<u4") for part in blocks(text)]
+        ids = [id_array(encoding.encode_ordinary(part)) for part in blocks(text)]
         return ids[0] if len(ids) == 1 else np.concatenate(ids)
 
 
+def id_array(ids: list[int]) -> np.ndarray:
+    """Unsigned 32-bit integers; several times as fast as numpy's own reading of lists."""
+    return np.frombuffer(array("I", ids), np.uint32)
+
+
 def blocks(text: str, size: int = _BLOCK_CHARS) -> Iterator[str]:
     """``text`` in parts of about ``size`` characters, cut where no token goes across."""
     at = 0
