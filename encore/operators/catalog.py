@@ -8,6 +8,8 @@ how rows are partitioned.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +37,23 @@ def track_catalog(rows: DataFrame, keep: str = "first") -> DataFrame:
     return rows.groupBy("track_id").agg(pick("song", _file_order()).alias("song"))
 
 
-def first_seen_index(rows: DataFrame) -> DataFrame:
-    """Number users and tracks by first appearance in file order.
+def first_seen_index(rows: DataFrame, kinds: tuple[str, ...] = ("user", "track")) -> DataFrame:
+    """Number users and tracks, or one of the two, by first appearance in file order.
 
     Output: kind ('user' or 'track'), id, position.  An id's position is the
     number of distinct ids of its kind whose first row comes earlier, so
     positions per kind run 0..n-1.
     """
     parts = []
-    for kind, col in (("user", "user_id"), ("track", "track_id")):
+    for kind in kinds:
+        col = f"{kind}_id"
         first = rows.groupBy(col).agg(F.min(_file_order()).alias("_first"))
         flat = first.select(F.col(col).alias("id"),
                             F.col("_first.file_name").alias("_file"),
                             F.col("_first.line_no").alias("_line"))
         ranked = dense_index(flat, ["_file", "_line", "id"], "position", distinct=False)
         parts.append(ranked.select(F.lit(kind).alias("kind"), "id", "position"))
-    return parts[0].unionByName(parts[1])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dataset_stats(rows: DataFrame) -> DataFrame:

@@ -147,6 +147,20 @@ def fit(ratings: DataFrame, initial_tracks: DataFrame, rank: int = RANK, reg: fl
     return FactorModel(users, tracks, rank, history)
 
 
+def fold_in(model: FactorModel, ratings: DataFrame, n_users: int, reg: float = REG) -> FactorModel:
+    """The model with factors for just the users of ``ratings``, solved from their ratings against its track factors.
+
+    A new or changed user is placed by one ridge solve, as the next half-step of the fit would place them; the tracks stay as
+    they are.  ``n_users`` is the number of users that the model was fitted on.  Ratings of tracks that
+    the model doesn't know count for nothing.
+    """
+    known = ratings.join(model.tracks.select(F.col("id").alias("track_id")), "track_id", "left_semi")
+    blocks = RatingBlocks.cut(known, "user_id", "track_id")
+    users = write_and_read(half_step(blocks, model.tracks, gram(model.tracks, model.rank), n_users, model.rank, reg), "folded-users")
+    blocks.release()
+    return FactorModel(users, model.tracks, model.rank)
+
+
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-length double arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)

@@ -22,7 +22,7 @@ partial row per user pair and map task is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2048
@@ -89,21 +89,72 @@ def user_pairs(train: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFr
     return co_ratings(train, 1, block_rows).select("user_a", "user_b").distinct()
 
 
-def user_cosine(train: DataFrame, min_common: int = 1,
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def _rating_sums(pairs: DataFrame, *more: Column) -> DataFrame:
+    """Products of both ratings and the number of shared tracks, summed per pair of users."""
+    ra, rb = F.col("rating_a").cast("double"), F.col("rating_b").cast("double")
+    return pairs.groupBy("user_a", "user_b").agg(
+        F.sum(ra * rb).alias("dot"), F.sum(ra * ra).alias("norm_a"), F.sum(rb * rb).alias("norm_b"),
+        F.count(F.lit(1)).alias("n_common"), *more)
+
+
+def _with_cosine(sums: DataFrame, min_common: int) -> DataFrame:
+    """(user_a, user_b, cosine, n_common) of the pairs that share enough tracks."""
+    denominator = F.nullif(F.sqrt("norm_a") * F.sqrt("norm_b"), F.lit(0.0))
+    cosine = F.coalesce(F.try_divide(F.col("dot"), denominator), F.lit(0.0))
+    return sums.where(F.col("n_common") >= min_common).select("user_a", "user_b", cosine.alias("cosine"), "n_common")
+
+
+def user_cosine(train: DataFrame, min_common: int = 1, block_rows: int = DEFAULT_BLOCK_ROWS,
+                skip_hits: bool = False) -> DataFrame:
     """Cosine over co-rated tracks and the number of shared tracks, per user pair.
 
+    ``train`` holds one rating per user and track.  ``skip_hits`` gives the same rows by way of ``large_overlaps``,
+    which joins fewer rows in more steps.
     Output: user_a < user_b, cosine (0 when a norm is 0), n_common >= min_common.
     """
-    pairs = co_ratings(train, min_common, block_rows)
-    ra, rb = F.col("rating_a").cast("double"), F.col("rating_b").cast("double")
-    sums = pairs.groupBy("user_a", "user_b").agg(
-        F.sum(ra * rb).alias("_dot"), F.sum(ra * ra).alias("_na"), F.sum(rb * rb).alias("_nb"),
-        F.count(F.lit(1)).alias("n_common"))
-    denominator = F.sqrt("_na") * F.sqrt("_nb")
-    cosine = F.coalesce(F.try_divide(F.col("_dot"), F.nullif(denominator, F.lit(0.0))), F.lit(0.0))
-    out = sums.select("user_a", "user_b", cosine.alias("cosine"), "n_common")
-    return out.where(F.col("n_common") >= min_common) if min_common > 1 else out
+    sums = (large_overlaps(train, min_common, block_rows) if skip_hits and min_common > 1
+            else _rating_sums(co_ratings(train, min_common, block_rows)))
+    return _with_cosine(sums, min_common)
+
+
+def joined_rows(train: DataFrame) -> int:
+    """How many rows the join of all ratings with those of the same track has."""
+    sizes = train.groupBy("track_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return int(sizes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0)
+
+
+def large_overlaps(train: DataFrame, min_common: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Rating sums of at least all user pairs that share ``min_common`` tracks, without joining fans of the same hits.
+
+    Let a user's hits be their ``min_common - 1`` most popular tracks.  Two users who share ``min_common`` tracks share one
+    that is a hit of neither: the least popular track they share has all the others after it in both lists.  So
+    no row is joined for two users who both count the track among their hits, which is where popular tracks have most of
+    their quadratic work.  What such pairs of hits add is looked up at the end, for the pairs that are left.
+    """
+    rows = active_users(train.select("user_id", "track_id", "rating"), min_common)
+    listeners = rows.groupBy("track_id").agg(F.count(F.lit(1)).alias("_n"))
+    popularity = Window.partitionBy("user_id").orderBy(F.desc("_n"), "track_id")
+    rows = rows.join(listeners, "track_id").select("user_id", "track_id", "rating", (F.row_number().over(popularity) < min_common).alias("hit"))
+    # Each track is joined once for a hit of the first user and once for another track of theirs; only rows that are
+    # no hit of the second user take part in both.
+    part = lambda side: F.struct("track_id", side.alias("hit_of_a"))
+    first = rows.select(F.col("user_id").alias("user_a"), F.col("rating").alias("rating_a"), part(F.col("hit")).alias("part"))
+    second = rows.select(F.col("user_id").alias("user_b"), F.col("rating").alias("rating_b"), F.col("hit").alias("hit_of_b"), "track_id", F.explode(
+        F.when(F.col("hit"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("side")).select(
+        "user_b", "rating_b", "hit_of_b", part(F.col("side")).alias("part"))
+    pairs = salted_join(first, second, "part", "user_a", "user_b", block_rows).where(F.col("user_a") < F.col("user_b"))
+    met = _rating_sums(pairs, F.count_if(~F.col("part.hit_of_a") & ~F.col("hit_of_b")).alias("n_met")).where("n_met > 0")
+
+    lists = rows.where("hit").groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("track_id", F.col("rating").cast("double")))).alias("hits"))
+    of = lambda name: lists.select(F.col("user_id").alias(f"user_{name}"), F.col("hits").alias(f"hits_{name}"))
+    both = F.filter(F.transform(F.map_entries("hits_a"), lambda e: F.struct(
+        e["value"].alias("a"), F.try_element_at("hits_b", e["key"]).alias("b"))), lambda r: r["b"].isNotNull())
+    total = lambda product: F.aggregate("both", F.lit(0.0), lambda done, r: done + product(r))
+    return met.join(of("a"), "user_a").join(of("b"), "user_b").withColumn("both", both).select(
+        "user_a", "user_b", (F.col("dot") + total(lambda r: r["a"] * r["b"])).alias("dot"),
+        (F.col("norm_a") + total(lambda r: r["a"] * r["a"])).alias("norm_a"),
+        (F.col("norm_b") + total(lambda r: r["b"] * r["b"])).alias("norm_b"), (F.col("n_common") + F.size("both")).alias("n_common"))
 
 
 def similarity_from(train: DataFrame, users: DataFrame, min_common: int = 1,
@@ -119,15 +170,7 @@ def similarity_from(train: DataFrame, users: DataFrame, min_common: int = 1,
     left = mine.select(F.col("user_id").alias("user_a"), "track_id", F.col("rating").alias("rating_a"))
     right = rows.select(F.col("user_id").alias("user_b"), "track_id", F.col("rating").alias("rating_b"))
     pairs = salted_track_join(left, right, block_rows).where(F.col("user_a") != F.col("user_b"))
-    ra, rb = F.col("rating_a").cast("double"), F.col("rating_b").cast("double")
-    sums = pairs.groupBy("user_a", "user_b").agg(
-        F.sum(ra * rb).alias("_dot"), F.sum(ra * ra).alias("_na"), F.sum(rb * rb).alias("_nb"),
-        F.count(F.lit(1)).alias("n_common"))
-    denominator = F.sqrt("_na") * F.sqrt("_nb")
-    cosine = F.coalesce(F.try_divide(F.col("_dot"), F.nullif(denominator, F.lit(0.0))), F.lit(0.0))
-    return (sums.where(F.col("n_common") >= min_common)
-            .select(F.col("user_a").alias("user_id"), F.col("user_b").alias("other_id"),
-                    cosine.alias("cosine"), "n_common"))
+    return _with_cosine(_rating_sums(pairs), min_common).withColumnsRenamed({"user_a": "user_id", "user_b": "other_id"})
 
 
 def symmetric_similarity(similarity: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Ranking "the best track of all" asks for the score of every cell, but a score
 is at most |user| x |track|, the product of the factor vectors' lengths.  So
-tracks are ordered by length and cut into blocks of about ``block_size``.  The
-first block gives every user n good tracks; a later block is visited only by users
-for whom its longest track could still reach their n-th best score.  The answer is exact.
+tracks are ordered by length and cut into blocks of about ``block_size``, which are scored in rounds from long to short.
+A block is visited only by users for whom its longest track could still reach their n-th best score, and that score
+rises with every round.  Once no user visits a block, none will visit a later one.  The answer is exact.
 
 Visited blocks are scored the way a blocked matrix product is: each (user
 block, track block) pair is one group, scored with one NumPy product, and only
@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.indexing import dense_index
-from encore.session import write_and_read
+from encore.session import release, write_and_read
 
 DEFAULT_BLOCK_SIZE = 1024
+# Each round covers all blocks up to this many times as many as the rounds before it.
+ROUND_GROWTH = 8
 # Scores are ranked at 9 places, so a block must beat the bound by more than their rounding.
 _TIE_MARGIN = 2e-9
 
@@ -111,22 +113,39 @@ def top_tracks_all_cells(user_factors: DataFrame, track_factors: DataFrame, rate
         F.xxhash64("user_id"), F.lit(max(1, math.ceil(n_users / block_size)))).cast("int").alias("_ub"))
     cells = rated.select("user_id", "track_id").join(tracks.select("track_id", "_tb"), "track_id")
 
-    score = lambda visits: _score_blocks(visits, tracks, cells, n, penalty, exclude_rated)
-    first = write_and_read(score(users.withColumn("_tb", F.lit(0))), "first-block")
+    order = Window.partitionBy("user_id").orderBy(F.round("adjusted", 9).desc(), F.col("position").asc())
+    n_blocks = (tracks.agg(F.max("_tb")).first()[0] or 0) + 1
+    best, start, stop = None, 0, 1
+    while start < n_blocks:
+        visits = users.withColumn("_tb", F.lit(0))
+        if best is not None:
+            visits = _promising_visits(users, tracks.where(F.col("_tb").between(start, stop - 1)), best, n)
+            if stop < n_blocks and visits.isEmpty():
+                break
+        found = _score_blocks(visits, tracks, cells, n, penalty, exclude_rated)
+        ranked = (found if best is None else best.drop("rank").unionByName(found)).withColumn(
+            "rank", F.row_number().over(order)).where(F.col("rank") <= n)
+        before = best
+        # The last round is left to the caller's own action.
+        best = write_and_read(ranked, "best-tracks") if stop < n_blocks else ranked
+        if before is not None and stop < n_blocks:
+            release(before)
+        start, stop = stop, stop * ROUND_GROWTH
+    return best.select("user_id", "rank", "track_id", "score", "adjusted")
+
+
+def _promising_visits(users: DataFrame, tracks: DataFrame, best: DataFrame, n: int) -> DataFrame:
+    """The visits of users to those blocks of ``tracks`` that may hold a better track than their n-th best so far."""
     # With fewer than n tracks so far, anything can still win.
-    reached = first.groupBy("user_id").agg(
-        F.when(F.count(F.lit(1)) >= n, F.min("adjusted")).alias("_least"))
-    blocks = tracks.where("_tb > 0").groupBy("_tb").agg(F.max("_length").alias("_longest"))
+    reached = best.groupBy("user_id").agg(F.when(F.count(F.lit(1)) >= n, F.min("adjusted")).alias("_least"))
     # One small entry per block_size tracks, compared with each user's bound.
+    blocks = tracks.groupBy("_tb").agg(F.max("_length").alias("_longest"))
     blocks = blocks.agg(F.collect_list(F.struct("_tb", "_longest"))).scalar()
     bound = F.coalesce("_least", F.lit(float("-inf"))) - _TIE_MARGIN
-    later = (users.join(reached, "user_id", "left").withColumn("_blocks", blocks)
-             .withColumn("_tb", F.explode(F.transform(
-                 F.filter("_blocks", lambda b: F.col("_length") * b["_longest"] >= bound), lambda b: b["_tb"])))
-             .select(*users.columns, "_tb"))
-    order = Window.partitionBy("user_id").orderBy(F.round("adjusted", 9).desc(), F.col("position").asc())
-    return (first.unionByName(score(later)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select("user_id", "rank", "track_id", "score", "adjusted"))
+    return (users.join(reached, "user_id", "left").withColumn("_blocks", blocks)
+            .withColumn("_tb", F.explode(F.transform(
+                F.filter("_blocks", lambda b: F.col("_length") * b["_longest"] >= bound), lambda b: b["_tb"])))
+            .select(*users.columns, "_tb"))
 
 
 def _score_blocks(visits: DataFrame, tracks: DataFrame, cells: DataFrame, n: int, penalty: float,

@@ -50,8 +50,8 @@ def fit_rank1(ratings: DataFrame, iterations: int = factorize.ITERATIONS,
 
 def track_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tie-break order of tracks: their first appearance in the export."""
-    first = catalog.first_seen_index(scanned_ratings(spark, tables_dir))
-    return first.where(F.col("kind") == "track").select(F.col("id").alias("track_id"), "position")
+    first = catalog.first_seen_index(scanned_ratings(spark, tables_dir), ("track",))
+    return first.select(F.col("id").alias("track_id"), "position")
 
 
 def rated_cells(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -77,14 +77,22 @@ def recommend(model: factorize.FactorModel, ratings: DataFrame, positions: DataF
                                         PENALTY, exclude_rated)
 
 
-def _write_factors(model: factorize.FactorModel, name: str) -> str:
-    spark = model.users.sparkSession
-    folder = workspace(spark, name)
+def write_model(model: factorize.FactorModel, folder: str) -> str:
+    """Store the factors of a model in a new folder and return it."""
     model.users.select("id", "features").write.parquet(f"{folder}/users")
     model.tracks.select("id", "features").write.parquet(f"{folder}/tracks")
     return folder
 
 
+def read_model(spark: SparkSession, folder: str, rank: int = factorize.RANK) -> factorize.FactorModel:
+    """The model that ``write_model`` stored."""
+    return factorize.FactorModel(spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/tracks"), rank)
+
+
+def _write_factors(model: factorize.FactorModel, name: str) -> str:
+    return write_model(model, workspace(model.users.sparkSession, name))
+
+
 def _history_frame(spark: SparkSession, history: list[float]) -> DataFrame:
     mean = sum(history) / len(history) if history else None
     rows = [(i + 1, float(v), mean) for i, v in enumerate(history)]
@@ -116,8 +124,7 @@ def _recommend_job(spark: SparkSession, tables_dir: str, users: DataFrame | None
     model = fit_random(ratings, seed=seed)
     folder = _write_factors(model, "als-factors")
     # Score from the written factors, so reported scores are theirs exactly.
-    stored = factorize.FactorModel(spark.read.parquet(f"{folder}/users"),
-                                   spark.read.parquet(f"{folder}/tracks"), model.rank)
+    stored = read_model(spark, folder, model.rank)
     best = recommend(stored, ratings, track_positions(spark, tables_dir), 1, users)
     names = catalog.track_catalog(scanned_ratings(spark, tables_dir), "first")
     return best.join(names, "track_id", "left").select("user_id", "track_id", "score", "song")

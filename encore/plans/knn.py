@@ -22,6 +22,7 @@ from encore.sources.tables import PLAY_LOG, RATING_EXPORT, TRACK_TAGS, read_tabl
 
 MIN_COMMON = 10
 KEPT_NEIGHBORS = 200
+MANY_JOINED_ROWS = 100_000_000
 JOB_KEPT_NEIGHBORS = 2  # the two-neighbour lists of the batch sweep and recommendation jobs
 
 
@@ -47,8 +48,11 @@ def split_ratings(spark: SparkSession, tables_dir: str, seed: str | None = None)
 
 def neighbor_lists(train: DataFrame, k: int = KEPT_NEIGHBORS,
                    min_common: int = MIN_COMMON) -> DataFrame:
-    """Top-k neighbour lists from training ratings."""
-    similarity = neighbors.user_cosine(train, min_common)
+    """Top-k neighbour lists from training ratings, which should be stored: they are read several times.
+
+    Both ways to compare users give the same lists; the one with fewer joined rows and more steps pays off for many rows.
+    """
+    similarity = neighbors.user_cosine(train, min_common, skip_hits=neighbors.joined_rows(train) > MANY_JOINED_ROWS)
     return neighbors.top_neighbors(similarity, k, min_common)
 
 

@@ -70,6 +70,16 @@ def test_salted_join_equals_plain_join(spark):
     assert sorted(map(key, salted.collect())) == sorted(map(key, plain.collect()))
 
 
+@pytest.mark.parametrize("min_common", [2, 5, 10])
+def test_users_with_large_overlaps_are_found_without_joining_hits(spark, min_common):
+    rng = np.random.default_rng(11)
+    rows = [(int(u), int(t), int(rng.integers(1, 6))) for u in range(50) for t in range(40) if rng.random() < 0.95 / (1 + t / 6)]
+    train = spark.createDataFrame(rows, "user_id long, track_id long, rating int")
+    key = lambda r: (r.user_a, r.user_b, round(r.cosine, 12), r.n_common)
+    every = neighbors.user_cosine(train).where(F.col("n_common") >= min_common)
+    assert sorted(map(key, neighbors.user_cosine(train, min_common, 16, skip_hits=True).collect())) == sorted(map(key, every.collect()))
+
+
 def test_neighbour_order_and_predictions(spark, knn_model):
     train, test, _, lists = knn_model
     order = {}
@@ -244,3 +254,27 @@ def test_only_requested_users_ratings_are_ranked(spark):
     ratings = spark.createDataFrame([(u, t, 3) for u in range(20) for t in range(5)], "user_id long, track_id long, rating int")
     assert als.rated_cells(ratings, spark.range(7, 8).withColumnRenamed("id", "user_id")).count() == 5
     assert als.rated_cells(ratings).count() == 100
+
+
+def test_rounds_visit_few_blocks_and_keep_the_best_tracks(spark, monkeypatch):
+    """Most tracks are short, so users are finished long before the last of the 40 blocks."""
+    rng = np.random.default_rng(4)
+    users, tracks = rng.normal(size=(30, 4)), rng.normal(size=(200, 4)) / (1 + np.arange(200)[:, None] / 8)
+    rows = lambda matrix: [(i, row.tolist(), i) for i, row in enumerate(matrix)]
+    visited = []
+
+    def counting(visits, *rest, score=scoring._score_blocks):
+        visited.append(visits.count())
+        return score(visits, *rest)
+
+    monkeypatch.setattr(scoring, "_score_blocks", counting)
+    monkeypatch.setattr(scoring, "ROUND_GROWTH", 2)
+    best = scoring.top_tracks_all_cells(
+        spark.createDataFrame(rows(users), "user_id long, features array<double>, position long").drop("position"),
+        spark.createDataFrame(rows(tracks), "track_id long, features array<double>, position long"),
+        spark.createDataFrame([(0, 0)], "user_id long, track_id long"), 2, 30, 5.0, block_size=5).collect()
+    scores = users @ tracks.T
+    scores[0, 0] -= 5
+    wanted = np.argsort(-scores, axis=1)[:, :2]
+    assert {(r.user_id, r.rank): r.track_id for r in best} == {(u, k + 1): wanted[u, k] for u in range(30) for k in range(2)}
+    assert visited[0] == 30 and sum(visited) < 30 * 40 / 3
