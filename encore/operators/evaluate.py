@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +79,53 @@ def knn_sweep(test: DataFrame, neighbors: DataFrame, train: DataFrame, means: Da
         F.col("n").cast("bigint").alias("n"))
 
 
+def poisson_weights(keys: np.ndarray, replicates: int) -> np.ndarray:
+    """How often each row counts in each replicate: Poisson numbers with mean 1 from a hash of its key."""
+    mixed = keys.astype(np.uint64)[:, None] + np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    uniform = (mixed ^ mixed >> np.uint64(31)) / 2.0**64
+    return np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(n) for n in range(20)]), uniform, "right")
+
+
+def error_intervals(errors: DataFrame, names: list[int], replicates: int = 200, level: float = 0.95) -> DataFrame:
+    """RMSE of several models on the same rows, with how sure it is: (k, rmse, low, high, best_share).
+
+    ``errors`` has a ``key`` that tells rows apart and a list of ``squares``, one squared error for each of ``names``.  Each replicate
+    draws the rows anew by giving each a random weight, so all replicates come from one pass, and equal
+    keys and data give equal results in any partitioning.  ``low`` and ``high`` enclose ``level`` of the replicates' RMSEs.  ``best_share`` is
+    the share of replicates in which the model is the best one, the first of equals winning.
+    """
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((replicates + 1, len(names) + 1))
+        for batch in batches:
+            squares = batch["squares"].flatten().to_numpy().reshape(-1, len(names))
+            for at in range(0, len(squares), 4096):
+                rows = np.insert(squares[at:at + 4096], 0, 1, axis=1)
+                weights = poisson_weights(batch["key"].to_numpy()[at:at + 4096].view(np.uint64), replicates)
+                total += np.insert(weights, 0, 1, axis=1).T @ rows
+        yield pa.RecordBatch.from_pydict({"replicate": range(replicates + 1), "sums": total.tolist()})
+
+    sums = errors.select("key", "squares").mapInArrow(partial, "replicate long, sums array<double>").groupBy("replicate").agg(
+        F.array(*[F.sum(F.col("sums")[j]) for j in range(len(names) + 1)]).alias("sums")).orderBy("replicate").collect()
+    total = np.array([row["sums"] for row in sums]).reshape(-1, len(names) + 1)
+    schema = "k int, rmse double, low double, high double, best_share double"
+    if not len(total) or not total[0, 0]:
+        return errors.sparkSession.createDataFrame([(k, None, None, None, None) for k in names], schema)
+    rmse = np.sqrt(total[:, 1:] / np.maximum(total[:, :1], 1))
+    low, high = np.quantile(rmse[1:], [(1 - level) / 2, (1 + level) / 2], axis=0)
+    share = np.bincount(rmse[1:].argmin(axis=1), minlength=len(names)) / replicates
+    return errors.sparkSession.createDataFrame(list(zip(names, *(x.tolist() for x in (rmse[0], low, high, share)))), schema)
+
+
+def knn_sweep_intervals(test: DataFrame, neighbors: DataFrame, train: DataFrame, means: DataFrame,
+                        ks: list[int] = DEFAULT_KS) -> DataFrame:
+    """``knn_sweep`` with an interval for each size, and how often each size is the best when test ratings are drawn anew."""
+    preds = knn_predictions(test.select("user_id", "track_id", "rating"), neighbors, train, means, ks)
+    squares = F.array(*[(F.col(f"prediction_{k}") - F.col("rating")) ** 2 for k in ks])
+    return error_intervals(preds.select(F.xxhash64("user_id", "track_id").alias("key"), squares.alias("squares")), ks)
+
+
 def best_k(sweep: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
     """The k with the lowest RMSE; within ``rel_tol`` relative, the smallest k wins."""
     # The sweep holds one row per neighbourhood size, so a global window is tiny.

@@ -133,6 +133,12 @@ def knn_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knn_k_sweep(spark, tables_dir, kept=JOB_KEPT_NEIGHBORS)
 
 
+def knn_sweep_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out RMSE for sizes 10 to 120 with 95% intervals, and how surely each size is the best."""
+    parts = split_ratings(spark, tables_dir)
+    return evaluate.knn_sweep_intervals(parts.test, neighbor_lists(parts.train), parts.train, evaluate.user_means(parts.train))
+
+
 def best_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The neighbourhood size with the lowest hold-out RMSE."""
     return evaluate.best_k(knn_k_sweep(spark, tables_dir))
