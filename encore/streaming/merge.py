@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.functions.times import utc_date, utc_midnight
 from encore.operators.prepare import bin_ratings, clean_plays, play_counts
 from encore.session import materialize
 
@@ -40,8 +41,10 @@ def applied_batches(spark: SparkSession, store: str) -> dict[str, tuple[int, lis
     """Version and rewritten buckets of each applied batch."""
     try:
         rows = spark.read.schema(APPLIED_SCHEMA).parquet(f"{store}/applied").collect()
-    except AnalysisException:  # no batch applied yet
-        return {}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}  # No batch has been applied yet.
     return {r["batch"]: (r["version"], r["buckets"]) for r in rows}
 
 
@@ -88,22 +91,21 @@ def _merge(spark: SparkSession, store: str, batches: list[str], plays: DataFrame
 
 
 def merge_daily(spark: SparkSession, store: str, log: DataFrame, day_col: str = "received_at") -> list[str]:
-    """Apply the log's days (by ``day_col``) in date order; returns the days applied now.
+    """Apply the log's UTC days (by ``day_col``) in date order; returns the days applied now.
 
     Only the list of days reaches the driver.  Days are a time range, which
     the Parquet scan uses to skip the rest of the log.  A backlog is merged
     ``BACKLOG_DAYS`` days at a time, so catching up rewrites buckets less often.
     Plays without a time are a batch of their own, ``UNDATED``, after the days.
     """
-    found = [r["day"] for r in log.select(F.to_date(day_col).alias("day")).distinct().orderBy("day").collect()]
+    found = [r["day"] for r in log.select(utc_date(day_col).alias("day")).distinct().orderBy("day").collect()]
     days = [day for day in found if day is not None]
     applied = applied_batches(spark, store)
     waiting = [day for day in days if str(day) not in applied]
-    start = lambda day: F.lit(day).cast("timestamp")
     for k in range(0, len(waiting), BACKLOG_DAYS):
         some = waiting[k:k + BACKLOG_DAYS]
-        plays = log.where((F.col(day_col) >= start(some[0])) & (F.col(day_col) < start(some[-1] + timedelta(days=1)))
-                          & F.to_date(day_col).isin(some))
+        plays = log.where((F.col(day_col) >= utc_midnight(some[0])) & (F.col(day_col) < utc_midnight(some[-1] + timedelta(days=1)))
+                          & utc_date(day_col).isin(some))
         _merge(spark, store, [str(day) for day in some], plays, applied)
     undated = [UNDATED] if None in found and UNDATED not in applied else []
     if undated:
