@@ -2,6 +2,6 @@
 
 Web archives, nearest vectors, token files, language identification,
 near-duplicates, benchmark overlap, licence notices, byte-level BPE, chat
-formatting and repeated-line removal.  Each module holds one operator with a
+formatting, repeated-line removal, token alignment, sequence packing and ranked search.  Each module holds one operator with a
 DataFrame-to-DataFrame interface; ``jobs`` applies them to a folder of tables.
 """
