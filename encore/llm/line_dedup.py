@@ -2,11 +2,12 @@
 
 A passage is a run of at least 50 words, wherever it begins and ends and however it is broken
 into lines.  Every run of exactly 50 words is a window, and a word is cut if some window over it
-stood before.  Listing all windows would take a row per word, so neighbouring windows are
-kept together: some words are marks, chosen by their hash, and windows with the same first
-mark form a block.  Equal windows have equal first marks, so only blocks whose mark is followed by the
-same words elsewhere can hold repeats.  Equal blocks are settled whole; single windows are
-compared only where the blocks of a mark differ, which is at the ends of repeated passages.
+stood before.  Listing all windows would take a row per word, so texts are winnowed: each window
+selects its smallest word hash (the first of equal ones), and neighbouring windows that select the
+same place form a block.  The words from that place on are the block's fingerprint.  Equal windows select
+the same place inside themselves, so every repeat is guaranteed to share a fingerprint.  Places with equal
+fingerprints are joined.  Equal blocks are settled whole; where the blocks around a fingerprint differ, which is
+at the ends of repeated passages, the match is extended to single windows.
 Everything is DataFrame code, and no pairs of documents are ever listed.
 """
 
@@ -16,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.columns import unused_name
-from encore.session import write_and_read
+from encore.session import release, write_and_read
 
 MIN_WORDS = 50
 
-# One word in so many is a mark; a power of two.
-_MARK_EVERY = 8
-# Words from a mark on that its fingerprint covers.
-_MARK_WORDS = 16
+# Words that a fingerprint covers.
+_FINGERPRINT_WORDS = 16
+# Bits that hold the position of any word.
+_POSITION_BITS = 31
 _BLANKS = " \t\n\x0b\f\r"
 
 _DOC = ("doc_id", "text_hash")
@@ -38,40 +39,62 @@ def _hash_of(first: Column, last: Column) -> Column:
     return F.xxhash64(F.slice("words", first + 1, last - first + 1))
 
 
+def _passage(first: Column, last: Column) -> list[Column]:
+    """Two independent hashes of the same words: 96 bits, so that different passages never pass for equal ones."""
+    return [_hash_of(first, last).alias("passage"), F.hash(F.slice("words", first + 1, last - first + 1)).alias("proof")]
+
+
+def _window_minima(table: DataFrame, column: str, span: int) -> DataFrame:
+    """``table`` with each entry of an array replaced by the least of the ``span`` entries from there on."""
+    width = 1
+    while width < span:
+        reach = min(4 * width, span)
+        shifts = sorted({min(k * width, reach - width) for k in (1, 2, 3)})
+        # Beyond the end there are nulls, which least() skips.
+        table = table.withColumn(column, F.transform(
+            column, lambda x, i: F.least(x, *(F.get(column, i + shift) for shift in shifts))))
+        width = reach
+    return table
+
+
 def passage_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Blocks of neighbouring windows that share their first mark; windows without one stand alone.
+    """Blocks of neighbouring windows that select the same smallest hash.
 
-    ``docs`` holds (doc_id, text_hash, text).  A block has its first and last word, ``passage``,
-    a hash of its words in order, and ``fingerprint``, which equal windows share.
+    ``docs`` holds (doc_id, text_hash, text).  A block has its first and last word, ``passage`` and ``proof``,
+    hashes of its words in order, and ``fingerprint``, which equal windows share.
+    """
+    size = min(_FINGERPRINT_WORDS, min_words)
+    final, first, mark = F.size("words") - min_words, F.col("first"), F.col("mark")
+    # The hash stands above the position, so the least entry is the first of the smallest hashes.
+    placed = F.transform("words", lambda word, i: F.shiftleft(word, _POSITION_BITS).bitwiseOR(i.cast("long")))
+    texts = docs.select(*_DOC, _word_hashes("text").alias("words")).where(final >= 0)
+    chosen = _window_minima(texts.select(*_DOC, "words", placed.alias("chosen")), "chosen", min_words - size + 1)
+    begins = lambda i: (i == 0) | (F.get("chosen", i) != F.get("chosen", i - 1))
+    return (chosen.select(*_DOC, "words", "chosen", F.filter(F.sequence(F.lit(0), final), begins).alias("begins"))
+            .select(*_DOC, "words", "chosen", "begins", F.posexplode_outer("begins").alias("k", "first"))
+            .select(*_DOC, "words", "first",
+                    (F.coalesce(F.get("begins", F.col("k") + 1), final + 1) + (min_words - 2)).alias("last"),
+                    F.get("chosen", first).bitwiseAND((1 << _POSITION_BITS) - 1).cast("int").alias("mark"))
+            .select(*_DOC, "first", "last", *_passage(first, F.col("last")),
+                    _hash_of(mark, mark + (size - 1)).alias("fingerprint")))
+
+
+def _judge(blocks: DataFrame, min_words: int, keep: str) -> DataFrame:
+    """Blocks with ``repeated``: whether an equal one stood before, clear of this one's windows.
+
+    Only those for which ``keep`` holds are written; ``blocks`` is then released.
     """
-    size = min(_MARK_WORDS, min_words)
-    n, p, low, near, first = F.size("words"), F.col("mark"), F.col("low"), F.col("near"), F.col("first")
-    final = n - min_words
-    is_mark = lambda i: F.get("words", i).bitwiseAND(_MARK_EVERY - 1) == 0
-    marks = F.filter(F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))), is_mark)
-    # The mark behind the text has no windows of its own and takes those after the last real one.
-    marked = (docs.select(*_DOC, _word_hashes("text").alias("words"))
-              .select(*_DOC, "words", F.concat(marks, F.array(n - size + 1)).alias("marks"))
-              .select(*_DOC, "words", "marks", F.posexplode_outer("marks").alias("k", "mark")))
-    starts = (marked.withColumn("low", F.coalesce(F.get("marks", F.col("k") - 1) + 1, F.lit(0))).where(low <= final)
-              .withColumn("near", F.greatest(low, p - (min_words - size)))
-              .select(*_DOC, "words", "mark", "near", F.explode_outer(F.sequence(low, F.least(near, final))).alias("first")))
-    alone = first < near
-    return (starts.withColumn("last", F.when(alone, first).otherwise(F.least(p, final)) + (min_words - 1))
-            .select(*_DOC, "first", "last", _hash_of(first, F.col("last")).alias("passage"),
-                    F.when(alone, _hash_of(first, F.col("last"))).otherwise(_hash_of(p, p + (size - 1))).alias("fingerprint")))
-
-
-def _mark_repeats(blocks: DataFrame, min_words: int) -> DataFrame:
-    """``blocks`` with ``repeated``: whether an equal one stood before, clear of this one's windows."""
     place = F.struct(*_DOC, "first")
-    earliest = write_and_read(blocks.groupBy("passage").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
-                              .where("origin < other").select("passage", "origin"), "passages")
+    earliest = write_and_read(blocks.groupBy("passage", "proof").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
+                              .where("origin < other").select("passage", "proof", "origin"), "passages")
     same_text = (F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
                  & (F.col("text_hash") == F.col("origin.text_hash")))
     clear = ~same_text | (F.col("first") >= F.col("origin.first") + min_words)
-    return (blocks.join(earliest, "passage", "left")
-            .withColumn("repeated", F.col("origin").isNotNull() & clear).drop("origin"))
+    judged = write_and_read(blocks.join(earliest, ["passage", "proof"], "left")
+                            .withColumn("repeated", F.col("origin").isNotNull() & clear)
+                            .where(keep).select(*_DOC, "first", "last", "repeated"), "judged")
+    release(earliest, blocks)
+    return judged
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -86,8 +109,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.count("*").alias("n"), (F.min("passage") < F.max("passage")).alias("mixed"))
         .where("n > 1").select("fingerprint", "mixed"), "fingerprints")
     found = write_and_read(blocks.join(shared, "fingerprint").drop("fingerprint"), "found")
-    judged = write_and_read(_mark_repeats(found, min_words).where("repeated or mixed")
-                            .select(*_DOC, "first", "last", "repeated"), "judged")
+    release(blocks, shared)
+    judged = _judge(found, min_words, "repeated or mixed")
     # The first of equal blocks is never repeated itself, so the first place of every window is among these.
     unsure = (judged.where("not repeated").groupBy(*_DOC).agg(F.collect_set(F.struct("first", "last")).alias("blocks"))
               .withColumnsRenamed({name: f"own_{name}" for name in _DOC}).hint("merge"))
@@ -96,9 +119,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                .select(*_DOC, "words", F.explode_outer("blocks").alias("block"))
                .select(*_DOC, "words", F.explode_outer(F.sequence("block.first", F.col("block.last") - (min_words - 1))).alias("first"))
                .withColumn("last", F.col("first") + (min_words - 1))
-               .select(*_DOC, "first", "last", _hash_of(F.col("first"), F.col("last")).alias("passage")))
-    single = _mark_repeats(write_and_read(windows, "windows"), min_words)
-    later = judged.where("repeated").drop("repeated").unionByName(single.where("repeated").select(*_DOC, "first", "last"))
+               .select(*_DOC, "first", "last", *_passage(F.col("first"), F.col("last"))))
+    single = _judge(write_and_read(windows, "windows"), min_words, "repeated")
+    later = judged.where("repeated").unionByName(single).drop("repeated")
     # Merge touching ranges: one begins a new island if it starts after all earlier ones ended.
     of_doc = Window.partitionBy(*_DOC).orderBy("first", "last")
     ended = F.max("last").over(of_doc.rowsBetween(Window.unboundedPreceding, -1))
