@@ -38,8 +38,28 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "gnu gpl": "gpl",
+    "gplv2": "gpl",
+    "gplv3": "gpl",
+    "gnu lgpl": "lgpl",
+    "gnu agpl": "agpl",
+    "apache software license": "apache",
+    "licensed under apache": "apache",
+    "licensed under the apache": "apache",
+    "subject to the terms of the mozilla public": "mpl",
+    "mpl 2 0": "mpl",
     "all rights reserved": "proprietary",
 }
+# Licence families that an identifier after a tag may name; other names begin with LicenseRef.
+FAMILIES = frozenset("""
+0bsd afl agpl apache apsl artistic blueoak bsd bsl bzip2 cc-by cc-by-nc cc-by-nc-nd cc-by-nc-sa cc-by-nd cc-by-sa cc0 cddl cecill
+cpl ecl epl eupl ftl gfdl gpl hpnd icu ijg intel ipl isc lgpl libpng linux-openib lppl mit mpl ms-pl ms-rl mulanpsl ncsa ofl
+openssl osl php postgresql psf python qpl ruby sspl unicode unicode-dfs unlicense upl vim w3c wtfpl x11 zlib zpl
+""".split())
+# Says only that a text is protected, which licence notices do too.
+RESERVED = "proprietary"
 TAG = "spdx license identifier"
 PERMISSIVE = frozenset({"mit", "apache", "bsd", "isc", "cc-by", "cc0", "unlicense", "zlib"})
 
@@ -49,6 +69,7 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
 # Identifiers end in a letter, digit or plus, so closing marks of comments and sentences stay outside.
 _STEP = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?)")
+_EXCEPTION = re.compile(r"exception|syscall-note", re.IGNORECASE)
 _EXPRESSION = re.compile(r"[\s:]*([A-Za-z0-9.+() \t-]*)")
 
 _FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
@@ -60,6 +81,16 @@ def family(identifier: str) -> str:
     return re.split(r"-v?\d", identifier.lower())[0].rstrip("+")
 
 
+def is_operand(token: str, after: str | None) -> bool:
+    """Whether a token names a licence, or an exception if it stands after ``WITH``.
+
+    ``NONE`` and ``NOASSERTION`` state no licence, and ordinary words are none.
+    """
+    if after == "with":
+        return bool(_EXCEPTION.search(token))
+    return family(token) in FAMILIES or token.lower().startswith("licenseref-")
+
+
 def to_postfix(expression: str) -> list[str] | None:
     """Shunting-yard: operands and operators in postfix order; None if malformed."""
     output, stack, want_operand = [], [], True
@@ -92,16 +123,18 @@ def to_postfix(expression: str) -> list[str] | None:
 
 def leading_expression(text: str) -> str:
     """The longest well-formed expression that ``text`` begins with; empty if there is none."""
-    at, end, depth, want_operand = 0, 0, 0, True
+    at, end, depth, want_operand, before = 0, 0, 0, True, None
     while step := _STEP.match(text, at):
         token, at = step[1], step.end()
         operator = token.lower() in _PRECEDENCE
         if want_operand == (operator or token == ")"):
             break
+        if not operator and token not in "()" and not is_operand(token, before):
+            break
         depth += (token == "(") - (token == ")")
         if depth < 0:
             break
-        want_operand = operator or token == "("
+        want_operand, before = operator or token == "(", token.lower()
         if not want_operand and not depth:
             end = at
     return text[:end]
@@ -142,7 +175,7 @@ def _scanner():
         if not hits:
             return len(words), 0, None, None, [], [], [], None, 0.0
         last = np.searchsorted(word_ends(key), [end for end, _ in hits]) - 1
-        base, labels, expressions, verdicts, doubt = [], set(), [], [], 1.0
+        base, labels, expressions, verdicts, doubt, reserved = [], set(), [], [], 1.0, False
         base_labels = set()
         for position, (_, (size, kind, label)) in zip(last.tolist(), hits):
             if kind == "tag":
@@ -155,12 +188,17 @@ def _scanner():
                 expressions.append(tail)
                 verdicts.append(verdict)
                 labels |= names
+            elif label == RESERVED:
+                reserved = True
+                continue
             else:
                 labels.add(label)
                 if kind == "name":
                     base.append(position - size + 1)
                     base_labels.add(label)
             doubt *= 1 - _WEIGHT[kind]
+        if reserved and not labels:
+            labels, doubt = {RESERVED}, 1 - _WEIGHT["notice"]
         return (len(words), len(base), min(base, default=None), max(base, default=None), sorted(base_labels),
                 sorted(labels), expressions, all(verdicts) if verdicts else None, 1 - doubt)
 
@@ -174,7 +212,8 @@ def find_licenses(docs: DataFrame, text_col: str = "text", out_col: str = "licen
     ``first_word`` and ``last_word`` are the smallest and largest word positions where one
     starts (null if none).  ``labels`` adds notices and tag expressions to
     ``base_labels``.  ``permissive`` says whether every tag expression can be met
-    with permissive licences (null without a well-formed tag).  ``score`` grows from 0 to 1
+    with permissive licences (null without a well-formed tag).  ``proprietary``, from reserved rights, is a
+    label only where no licence is found.  ``score`` grows from 0 to 1
     with the evidence.  A null or empty text has no words and no findings.
     """
     return docs.withColumn(out_col, text_function(_scanner, _FOUND)(F.col(text_col)))

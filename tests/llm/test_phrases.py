@@ -1,13 +1,14 @@
 import hashlib
+import random
 import re
 
 import pytest
 
 from encore.llm.decontaminate import mark_overlap, overlap_report
-from encore.llm.licenses import evaluate, license_report, to_postfix
+from encore.llm.licenses import NAMES, evaluate, license_report, to_postfix
 from tests.llm.rows import document_rows, document_table
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def words_of(text):
@@ -39,8 +40,10 @@ def test_overlap_equals_brute_force(spark, slice_bytes):
                         found |= {str(item)} - {"None"}
         assert (row.overlap.n_words, row.overlap.hit_words) == (len(words), sorted(hit))
         assert row.overlap.item_ids == sorted(found)
-        inside = [w for s in row.overlap.spans for w in words_of(texts[row.doc_id][s.start:s.end])]
-        assert set(inside) == {words[i] for i in hit}
+        places = list(re.finditer(WORD, texts[row.doc_id] or ""))
+        begins, ends = ([i for i in sorted(hit) if i + step not in hit] for step in (-1, 1))
+        assert [tuple(s) for s in row.overlap.spans] == [
+            (places[a].start(), places[b].end(), b - a + 1) for a, b in zip(begins, ends)]
     assert sum(bool(r.overlap.hit_words) for r in got) > 10
 
 
@@ -78,6 +81,31 @@ def test_expression_ends_where_other_text_begins(spark):
     assert all((r.score > 0) == bool(r.labels) for r in got)
 
 
+def test_only_licences_become_labels(spark):
+    texts = {"SPDX-License-Identifier: MIT and is free": "mit", "SPDX-License-Identifier: MIT or contact us": "mit",
+             "SPDX-License-Identifier: NONE": "", "SPDX-License-Identifier: NOASSERTION": "",
+             "Redistribution and use in source and binary forms are permitted. All rights reserved.": "bsd",
+             "All rights reserved.": "proprietary", "redistribute it under the terms of the GNU GPL": "gpl",
+             "SPDX-License-Identifier: LicenseRef-Own OR GPL-2.0 WITH thanks": "gpl,licenseref-own"}
+    got = license_report(document_table(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(texts.values()))
+    assert all((r.score > 0) == bool(r.labels) for r in got)
+
+
+def test_names_equal_brute_force(spark):
+    rng = random.Random(5)
+    parts = "MIT mit license License apache general public GENERAL , . - x sublicense \n é".split(" ")
+    rows = [(i, " ".join(rng.choice(parts) for _ in range(rng.randrange(60)))) for i in range(150)] + [(900, None)]
+    for row in license_report(document_table(spark, rows)).collect():
+        words = words_of(dict(rows)[row.doc_id])
+        places = [(i, label) for phrase, label in NAMES.items() for i in range(len(words))
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None),
+            ",".join(sorted({label for _, label in places})))
+
+
 def test_expression_precedence():
     assert evaluate(to_postfix("GPL-3.0 AND MIT OR Apache-2.0"))[0]
     assert not evaluate(to_postfix("GPL-3.0 AND (MIT OR Apache-2.0)"))[0]
