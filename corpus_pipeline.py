@@ -1,8 +1,8 @@
 """From raw documents to training tokens.
 
 Each stage takes the documents that the one before it kept, and its decisions take effect:
-unreadable texts go, repeated passages are cut, one document of each group of near
-copies stays, benchmark passages go, and the rest is encoded.  All stages but the last return the
+texts in no known language go, repeated passages are cut, one document of each group of near
+copies stays, contaminated documents and all other benchmark passages go, and the rest is encoded.  All stages but the last return the
 columns of the documents table.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.byte_bpe import encode_texts
 from encore.llm.columns import unused_name
-from encore.llm.decontaminate import is_contaminated, mark_overlap
+from encore.llm.decontaminate import is_contaminated, mark_overlap, without_passages
 from encore.llm.jobs import BYTE_VOCABULARY, tokenizer_path
 from encore.llm.language import UNKNOWN, LanguageFilters, is_held_out, learn_filters, predict_language
 from encore.llm.line_dedup import drop_repeated_lines
@@ -23,14 +23,20 @@ from encore.session import workspace, write_and_read
 from encore.sources.tables import read_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text has no language: null texts and those without letters."""
+# Least share of a text's letter n-grams that must belong to its language.
+MIN_LANGUAGE_SCORE = 0.3
+
+
+def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str,
+                   min_score: float = MIN_LANGUAGE_SCORE) -> DataFrame:
+    """Drop documents in no known language: null texts, those without letters, and those that score below ``min_score``."""
     filters = learn_filters(docs.where(~is_held_out()))
     if not filters.languages:
         # Without labels nothing tells languages apart: every text with letters is in the same, unnamed one.
-        filters = LanguageFilters.build({"": np.zeros(0, np.uint64)})
+        filters, min_score = LanguageFilters.build({"": np.zeros(0, np.uint64)}), 0.0
     name = unused_name(docs, "language")
-    return predict_language(docs, filters, out_col=name).where(F.col(name)["lang"] != UNKNOWN).select(*docs.columns)
+    is_known = (F.col(name)["lang"] != UNKNOWN) & (F.col(name)["score"] >= min_score)
+    return predict_language(docs, filters, out_col=name).where(is_known).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,10 +56,11 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which at least a twentieth stands in the benchmark."""
+    """Drop documents of which at least a twentieth stands in the benchmark, and cut its passages out of the others."""
     name = unused_name(docs, "overlap")
     marked = mark_overlap(docs, read_table(spark, tables_dir, "benchmark"), out_col=name)
-    return marked.where(~is_contaminated(name)).select(*docs.columns)
+    kept = marked.where(~is_contaminated(name)).withColumn("text", without_passages("text", name))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
