@@ -15,6 +15,9 @@ def words(start, n):
                     for i, w in ((i, ("stone", "river", "green")[i % 3]) for i in range(start, start + n)))
 
 
+CLEAN = " ".join(f"{w}ing" for w in words(0, 420).split())
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
@@ -22,7 +25,7 @@ def tables(spark, tmp_path_factory):
     texts = {
         1: words(100, 80), 2: words(100, 80), 3: words(100, 80).upper(), 4: f"{words(200, 30)}\n{shared}",
         5: f"{shared}\n{words(240, 30)}", 6: f"{words(300, 20)} {question}", 7: None, 8: "123 ...", 9: "short", 10: "",
-        11: words(330, 45) + " " + words(520, 12),
+        11: words(330, 45) + " " + words(520, 12), 12: "Ωκεανός και ουρανός " * 5, 13: f"{CLEAN}\n{words(510, 20)}. {CLEAN[:20]}",
     }
     rows = [(i, t, "en" if i % 2 else None, None, None, "x", 1) for i, t in texts.items()]
     rows += [(None, words(400, 30), "en", "s", 1, None, None), rows[8]]
@@ -39,17 +42,19 @@ def test_stages_take_effect(spark, tables):
         assert docs.dtypes == spark.read.parquet(f"{tables}/documents.parquet").dtypes
         kept.append({r.doc_id: r.text for r in docs.collect()})
     languages, lines, copies, clean = kept
-    assert set(languages) == {None, 1, 2, 3, 4, 5, 6, 9, 11}
+    assert set(languages) == {None, 1, 2, 3, 4, 5, 6, 9, 11, 13}
     assert set(lines) == set(languages) and lines[2] == "" and lines[5] == words(240, 30) and lines[4] == languages[4]
     # 3 is a near copy of 1; 2 has no words left and stays alone.
-    assert set(copies) == {None, 1, 2, 4, 5, 6, 9, 11}
-    assert set(clean) == {None, 1, 2, 4, 5, 9, 11}
+    assert set(copies) == {None, 1, 2, 4, 5, 6, 9, 11, 13}
+    assert set(clean) == {None, 1, 2, 4, 5, 9, 11, 13}
+    # Too little of 13 stands in the benchmark to drop it, but the passage itself goes.
+    assert clean[13] == f"{CLEAN}\n. {CLEAN[:20]}" and clean[11] == languages[11]
 
 
 def test_unlabelled_texts_stay(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, docs, tables).collect()
-    assert {r.doc_id for r in kept} == {None, 1, 2, 3, 4, 5, 6, 9, 11}
+    assert {r.doc_id for r in kept} == {None, 1, 2, 3, 4, 5, 6, 9, 11, 12, 13}
 
 
 def test_run_gives_tokens_of_what_is_left(spark, tables):
@@ -58,7 +63,7 @@ def test_run_gives_tokens_of_what_is_left(spark, tables):
         ranks = ByteEncoder(file.read()).ranks
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     assert np.frombuffer(got[5].ids, "<u4").tolist() == library.encode_ordinary(words(240, 30))
-    assert got[2].n_tokens == 0 and set(got) == {None, 1, 2, 4, 5, 9, 11}
+    assert got[2].n_tokens == 0 and set(got) == {None, 1, 2, 4, 5, 9, 11, 13}
 
 
 def test_empty_corpus(spark, tables, tmp_path):
