@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from encore.operators import prepare
 from encore.plans import knn
 from encore.session import workspace
+from encore.sources.line_ranges import read_numbered_lines
 from encore.sources.listen_log import parse_log_lines, read_listen_log_text
 from encore.sources.ratings_csv import read_ratings_lines, write_ratings_csv
 from encore.sources.tables import LOG_LINES, RATING_EXPORT
@@ -24,8 +25,8 @@ def _table_folder(lines: DataFrame, name: str) -> str:
 
 
 def log_tables(spark: SparkSession, log_path: str) -> str:
-    """A table folder with the lines of tab-separated dump files."""
-    return _table_folder(read_listen_log_text(spark, log_path), LOG_LINES)
+    """A table folder with the lines of tab-separated dump files and their true line numbers, so rejected lines can be found."""
+    return _table_folder(read_numbered_lines(spark, log_path), LOG_LINES)
 
 
 def ratings_tables(spark: SparkSession, ratings_path: str) -> str:

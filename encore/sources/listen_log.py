@@ -90,7 +90,8 @@ def read_listen_log_text(spark, path: str) -> DataFrame:
     """Read a folder of tab-separated dump files as (source_file, line_no, line).
 
     ``line_no`` is the ordinal of the line within the read, increasing
-    through each file; parsing and quarantine do not depend on it.
+    through each file; parsing and quarantine do not depend on it.  ``line_ranges`` gives
+    true line numbers for a second pass over the files.
     """
     return (spark.read.text(path)
             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
