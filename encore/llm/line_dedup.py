@@ -44,19 +44,6 @@ def _passage(first: Column, last: Column) -> list[Column]:
     return [_hash_of(first, last).alias("passage"), F.hash(F.slice("words", first + 1, last - first + 1)).alias("proof")]
 
 
-def _window_minima(table: DataFrame, column: str, span: int) -> DataFrame:
-    """``table`` with each entry of an array replaced by the least of the ``span`` entries from there on."""
-    width = 1
-    while width < span:
-        reach = min(4 * width, span)
-        shifts = sorted({min(k * width, reach - width) for k in (1, 2, 3)})
-        # Beyond the end there are nulls, which least() skips.
-        table = table.withColumn(column, F.transform(
-            column, lambda x, i: F.least(x, *(F.get(column, i + shift) for shift in shifts))))
-        width = reach
-    return table
-
-
 def passage_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Blocks of neighbouring windows that select the same smallest hash.
 
@@ -64,17 +51,30 @@ def passage_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     hashes of its words in order, and ``fingerprint``, which equal windows share.
     """
     size = min(_FINGERPRINT_WORDS, min_words)
-    final, first, mark = F.size("words") - min_words, F.col("first"), F.col("mark")
+    # Places that a window can select.
+    span = min_words - size + 1
+    final, first, mark, least = F.size("words") - min_words, F.col("first"), F.col("mark"), F.col("least")
     # The hash stands above the position, so the least entry is the first of the smallest hashes.
     placed = F.transform("words", lambda word, i: F.shiftleft(word, _POSITION_BITS).bitwiseOR(i.cast("long")))
-    texts = docs.select(*_DOC, _word_hashes("text").alias("words")).where(final >= 0)
-    chosen = _window_minima(texts.select(*_DOC, "words", placed.alias("chosen")), "chosen", min_words - size + 1)
-    begins = lambda i: (i == 0) | (F.get("chosen", i) != F.get("chosen", i - 1))
-    return (chosen.select(*_DOC, "words", "chosen", F.filter(F.sequence(F.lit(0), final), begins).alias("begins"))
-            .select(*_DOC, "words", "chosen", "begins", F.posexplode_outer("begins").alias("k", "first"))
-            .select(*_DOC, "words", "first",
-                    (F.coalesce(F.get("begins", F.col("k") + 1), final + 1) + (min_words - 2)).alias("last"),
-                    F.get("chosen", first).bitwiseAND((1 << _POSITION_BITS) - 1).cast("int").alias("mark"))
+    smallest = lambda begin, length: F.array_min(F.slice("placed", begin + 1, length))
+    # A block begins where the smallest hash of this window and the one before leaves or enters.
+    changes = smallest(F.greatest(first, F.lit(1)) - 1, F.lit(span + 1)).isin(
+        F.get("placed", first - 1), F.get("placed", first + (span - 1)))
+    blocks = (docs.select(*_DOC, _word_hashes("text").alias("words")).where(final >= 0)
+              .select(*_DOC, "words", placed.alias("placed"))
+              .select(*_DOC, "words", "placed", F.explode_outer(F.sequence(F.lit(0), final)).alias("first"))
+              .where((first == 0) | changes)
+              .withColumn("least", smallest(first, F.lit(span)))
+              .withColumn("mark", least.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int"))
+              .withColumn("larger", F.lit(0)))
+    # It ends before a smaller hash enters: count the larger ones behind the mark by halving steps.
+    step = 1 << (span - 1).bit_length()
+    while step := step // 2:
+        reach = F.col("larger") + step
+        blocks = blocks.withColumn("larger", F.when(
+            (reach < span) & F.coalesce(smallest(mark + 1, reach) > least, F.lit(True)), reach).otherwise(F.col("larger")))
+    last = F.least(mark + F.col("larger") - (span - 1), final) + (min_words - 1)
+    return (blocks.withColumn("last", last)
             .select(*_DOC, "first", "last", *_passage(first, F.col("last")),
                     _hash_of(mark, mark + (size - 1)).alias("fingerprint")))
 
