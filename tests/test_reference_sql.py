@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from encore.plans import als, als_sql, knn, knn_sql, preparation, preparation_sql, serving
+from encore.plans import als, als_sql, incremental, knn, knn_sql, preparation, preparation_sql, serving
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (preparation.track_label_conflicts, preparation_sql.TRACK_LABEL_CONFLICTS_SQL),
     (preparation.log_stats, preparation_sql.LOG_STATS_SQL),
     (preparation.encode_user_ids, preparation_sql.ENCODE_USER_IDS_SQL),
+    (incremental.incremental_user_ids, preparation_sql.ENCODE_USER_IDS_SQL),
     (preparation.encode_track_ids, preparation_sql.ENCODE_TRACK_IDS_SQL),
     (preparation.bin_ratings, preparation_sql.BIN_RATINGS_SQL),
     (preparation.scan_ratings_export, preparation_sql.SCAN_RATINGS_EXPORT_SQL),
