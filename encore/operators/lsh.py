@@ -8,11 +8,14 @@ bit b of a seeded 64-bit hash of t.  Users with similar rating vectors
 share most bits.
 
 The signature is cut into bands.  Users who agree on all bits of any band
-are candidates, however many they are: a crowded band value is cut into
-blocks by the salted join, so no task holds it whole.  Wider bands give fewer
-candidates and a lower recall.  Candidate pairs are then scored exactly, with
+are candidates, however many they are.  Wider bands give fewer
+candidates and a lower recall.  Candidate pairs are scored exactly, with
 the co-rated cosine of the exact model, so every reported similarity is a
 true one; only recall is approximate.
+
+``similar_users`` compares signatures and scores candidates block by block, so no table of
+candidates is made.  ``candidate_pairs`` lists them; a crowded band value is cut into
+blocks by the salted join, so no task holds it whole.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.neighbors import DEFAULT_BLOCK_ROWS, salted_join
+from encore.operators.rating_tiles import compare_users
 
 SIGNATURE_BITS = 64
 # Bits that two users must share in one band to be compared.
@@ -54,14 +58,6 @@ def candidate_pairs(signatures: DataFrame, band_bits: int = DEFAULT_BAND_BITS,
     return near.where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct()
 
 
-def pair_cosine(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Exact co-rated cosine and shared-track count for the given user pairs."""
-    ra = ratings.select(F.col("user_id").alias("user_a"), "track_id", F.col("rating").alias("rating_a"))
-    rb = ratings.select(F.col("user_id").alias("user_b"), "track_id", F.col("rating").alias("rating_b"))
-    co = pairs.join(ra, "user_a").join(rb, ["user_b", "track_id"])
-    a, b = F.col("rating_a").cast("double"), F.col("rating_b").cast("double")
-    sums = co.groupBy("user_a", "user_b").agg(F.sum(a * b).alias("_dot"), F.sum(a * a).alias("_na"),
-                                              F.sum(b * b).alias("_nb"), F.count(F.lit(1)).alias("n_common"))
-    denominator = F.sqrt("_na") * F.sqrt("_nb")
-    cosine = F.coalesce(F.try_divide(F.col("_dot"), F.nullif(denominator, F.lit(0.0))), F.lit(0.0))
-    return sums.select("user_a", "user_b", cosine.alias("cosine"), "n_common")
+def similar_users(ratings: DataFrame, k: int, min_common: int, band_bits: int = DEFAULT_BAND_BITS, seed: int = 0) -> DataFrame:
+    """Edges (user_id, other_id, cosine, n_common) to at least each user's k nearest among the users who agree with them on some band."""
+    return compare_users(ratings, min_common=min_common, k=k, signatures=simhash_signatures(ratings, seed), band_bits=band_bits)
