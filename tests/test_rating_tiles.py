@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -69,3 +70,14 @@ def test_nearest_users_and_their_tracks(train, rated, block_ratings):
 def test_no_row_is_made_for_two_ratings_that_meet(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().toString()
     assert "_blk_a" not in plan and "rating_b" not in plan
+
+
+def test_scoring_does_not_visit_tracks_that_no_neighbour_rated(spark):
+    # 1,000 listeners of one track each, beside one account with a million others: a billion cells, a thousand of them rated.
+    fans = spark.range(1000).selectExpr("id AS user_id", "id % 10 AS track_id", "3 AS rating")
+    crowd = spark.range(1_000_000).selectExpr("5000L AS user_id", "id + 100 AS track_id", "1 AS rating")
+    near = spark.range(1000).selectExpr("id AS user_id", "1 AS rank", "(id + 1) % 1000 AS neighbor_id", "0.5D AS cosine")
+    began = time.monotonic()
+    scores = rating_tiles.score_tracks(near, fans.unionByName(crowd), 5, block_ratings=1 << 21).collect()
+    assert time.monotonic() - began < 30
+    assert sorted(map(tuple, scores)) == [(u, (u + 1) % 1000 % 10, 3.0, 1) for u in range(1000)]
