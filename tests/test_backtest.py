@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from encore.functions.times import utc_date, utc_midnight
 from encore.operators import evaluate, prepare
 from encore.plans import als, backtest, knn, preparation
 
@@ -45,6 +48,24 @@ def test_months_are_judged_by_later_plays(spark, sf0001):
         assert row.n_hits <= row.n_recommended <= 5 * row.n_users
 
 
+def test_log_is_numbered_once_for_all_months(spark, sf0001, monkeypatch):
+    numbered = []
+    plain = prepare.dense_index
+    monkeypatch.setattr(prepare, "dense_index", lambda *a, **b: numbered.append(a[1]) or plain(*a, **b))
+    assert backtest.monthly_backtest_job(spark, sf0001).count() > 1
+    assert len(numbered) == 1
+
+
+def test_ratings_before_a_month_are_those_of_the_earlier_log(spark, sf0001):
+    log = preparation.read_table(spark, sf0001, "play_log")
+    month = date(2026, 3, 1)
+    wanted = knn.log_ratings(log.where(F.col("received_at") < utc_midnight(month))).select("user_key", "track_key", "rating")
+    counts = prepare.clean_plays(log, keep=("received_at",)).groupBy(
+        F.col("user_key").alias("user_id"), F.col("track_key").alias("track_id"), "song", F.trunc(utc_date("received_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("play_count"))
+    assert sorted(map(tuple, backtest.ratings_before(counts, month).collect())) == sorted(map(tuple, wanted.collect()))
+
+
 def test_recommended_track_has_the_best_penalised_score(spark, sf0001):
     ratings = als.export_ratings(spark, sf0001)
     model = als.fit_random(ratings)
