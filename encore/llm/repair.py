@@ -13,7 +13,7 @@ import numpy as np
 ROUNDS = 4
 MIN_COUNT = 16
 _FILTER_BITS = 20
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,14 @@ class Grammar:
         most frequent pairs, at most half of the symbols still free.
         """
         symbols, starts = tokens.astype(np.uint32), starts.astype(np.int64)
-        free = (1 << 16 if first_rule < 1 << 16 else 1 << 32) - first_rule
+        # Two symbols side by side in one number; of short symbols it is half as long and sorted faster.
+        number, bits = (np.uint32, 16) if first_rule < 1 << 16 else (np.uint64, 32)
+        mix, half = number(_MIX >> 64 - 2 * bits), number(bits)
+        free = (1 << bits) - first_rule
         rules = [np.zeros((0, 2), np.uint32)]
         made = 0
         for _ in range(rounds):
-            pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+            pairs = symbols[:-1].astype(number) << half | symbols[1:]
             inside = np.ones(len(pairs), bool)
             inside[(cut := starts - 1)[(cut >= 0) & (cut < len(pairs))]] = False
             kinds, counts = np.unique(pairs[inside], return_counts=True)
@@ -54,13 +57,16 @@ class Grammar:
             if not len(often):
                 break
             chosen = kinds[often]
-            # A small table drops most places before the exact search.
-            maybe = np.zeros(1 << _FILTER_BITS, bool)
-            slot = lambda keys: keys * _MIX >> np.uint64(64 - _FILTER_BITS)
-            maybe[slot(chosen)] = True
-            at = np.flatnonzero(maybe[slot(pairs)] & inside)
-            rule = np.searchsorted(chosen, pairs[at]).clip(max=len(chosen) - 1)
-            hit = chosen[rule] == pairs[at]
+            # A small table names the rule of nearly every place; only where pairs share a slot they are searched for.
+            table = np.full(1 << _FILTER_BITS, -1, np.int32)
+            slot = lambda keys: keys * mix >> number(2 * bits - _FILTER_BITS)
+            table[slot(chosen)] = np.arange(len(chosen))
+            rule = table[slot(pairs)]
+            at = np.flatnonzero((rule >= 0) & inside)
+            rule, own = rule[at], pairs[at]
+            other = np.flatnonzero(chosen[rule] != own)
+            rule[other] = np.searchsorted(chosen, own[other]).clip(max=len(chosen) - 1)
+            hit = chosen[rule] == own
             at, rule = at[hit], rule[hit]
             # Of overlapping pairs, take every other one from the left.
             place = np.arange(len(at))
@@ -71,7 +77,7 @@ class Grammar:
             stays = np.ones(len(symbols), bool)
             stays[at + 1] = False
             symbols, starts = symbols[stays], starts - np.searchsorted(at, starts - 1)
-            rules.append(np.stack((chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)), axis=1).astype(np.uint32))
+            rules.append(np.stack((chosen >> half, chosen & number(free + first_rule - 1)), axis=1).astype(np.uint32))
             made += len(chosen)
         rules = np.concatenate(rules)
         lengths = np.ones(len(rules), np.int64)

@@ -8,17 +8,22 @@ can be decoded without the rest.
 from __future__ import annotations
 
 import os
-from array import array
+import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from encore.llm.files import new_name, open_store
 from encore.llm.repair import Grammar
@@ -27,8 +32,15 @@ from encore.session import share_package, workspace, write_and_read
 END_ID = 2
 SHARD_TOKENS = 4 << 20
 _FRAME_BYTES = 8 << 20
-_CACHED_WORDS = 400_000
-_TEXTS_AT_ONCE = 100
+_BYTES_AT_ONCE = 16 << 20
+_WORDS_IN_LINE = 200
+
+
+def joined(values: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``values`` of the given runs one after another, and where each begins; run k is from ``starts[k]`` to ``starts[k + 1]``."""
+    lengths = np.diff(starts)[runs]
+    begins = np.concatenate(([0], np.cumsum(lengths)))
+    return values[np.repeat(starts[runs] - begins[:-1], lengths) + np.arange(begins[-1])], begins
 
 
 class WordEncoder:
@@ -40,29 +52,61 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # Their strings in a text are ordinary text.
         self.n_ids = self.tokenizer.get_vocab_size(with_added_tokens=True)
         # Where letters and marks are cut apart anyway, a word and its closing marks are learned apart.
-        self.cuts_marks = len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a.,")) == 2
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {}
-        if self.cuts_marks:
-            for word in words:
-                stem = word.rstrip(punctuation)
-                if len(stem) < len(word) and stem and stem[-1].isalnum():
-                    parts[word] = stem, word[len(stem):]
-        new = list(words.difference(parts).union(*parts.values()).difference(self.known))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", encoded.ids).tobytes()
-        for word, (stem, marks) in parts.items():
-            self.known[word] = self.known[stem] + self.known[marks]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers; none for null."""
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*words).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in words]
+        self.closing_marks = None
+        if len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a.,")) == 2:
+            # Not after letters that become a letter and an accent, which would stay with the marks.
+            letters = [letter for letter in map(chr, range(sys.maxunicode + 1)) if letter.isalpha()]
+            normalizer = self.tokenizer.normalizer
+            normal = normalizer.normalize_str(" ".join(letters)).split(" ") if normalizer else letters
+            accented = "".join(letter for letter, own in zip(letters, normal, strict=True) if not own.isalpha())
+            self.closing_marks = rf"([^\PL{accented}]|\pN)([{re.escape(punctuation)}]+)$"
+        # Tokens that end a word, if the vocabulary marks them and leaves no letter without a token.
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends = None
+        if suffix and all(letter + suffix in vocabulary for letter in ByteLevel.alphabet()):
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word's begin.
+
+        Words of letters are given to the library many to a line, which takes far less time than one by one.
+        """
+        numbers, found, lengths = [], [], []
+        alone = list(range(len(words)))
+        if self.ends is not None:
+            letters = [k for k in alone if words[k].isalpha()]
+            alone = [k for k in alone if not words[k].isalpha()]
+            lines = [letters[k:k + _WORDS_IN_LINE] for k in range(0, len(letters), _WORDS_IN_LINE)]
+            texts = [" ".join([words[k] for k in line]) for line in lines]
+            for line, encoded in zip(lines, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(encoded.ids, np.uint32)
+                last = np.flatnonzero(self.ends[ids])
+                if len(last) == len(line):
+                    numbers += line
+                    found.append(ids)
+                    lengths.append(np.diff(last, prepend=-1))
+                else:  # Some word was cut in two.
+                    alone += line
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([words[k] for k in alone], add_special_tokens=False)]
+        found.append(np.array(list(chain.from_iterable(encoded)), np.uint32))
+        lengths.append(np.array(list(map(len, encoded)), np.int64))
+        place = np.empty(len(words), np.int64)
+        place[numbers + alone] = np.arange(len(words))
+        return joined(np.concatenate(found), np.concatenate(([0], np.cumsum(np.concatenate(lengths)))), place)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where each text's begin; null has none."""
+        texts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " "), " ")
+        of_text = texts.flatten().dictionary_encode()
+        words = of_text.dictionary
+        if self.closing_marks:
+            words = pc.replace_substring_regex(words, self.closing_marks, r"\1 \2")
+        words = pc.split_pattern(words, " ")
+        parts = words.flatten().dictionary_encode()
+        ids, starts = joined(*self._encode_words(parts.dictionary.to_pylist()), parts.indices.to_numpy())
+        ids, starts = joined(ids, starts[words.offsets.to_numpy()], of_text.indices.to_numpy())
+        return ids, starts[texts.offsets.to_numpy()]
 
 
 @lru_cache(maxsize=2)
@@ -82,43 +126,49 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     share_package(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, shard = _encoder(definition.value), TaskContext.get().partitionId(), 0
         store, base = open_store(folder)
         store.create_dir(base, recursive=True)
-        ids: list[int | None] = []
-        texts: list[bytes] = []
-        held = 0
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
-        def finish() -> pd.DataFrame:
-            tokens = np.frombuffer(b"".join(texts), "<u4")
-            starts = np.concatenate(([0], np.cumsum([len(t) // 4 for t in texts])))
+        def finish() -> pa.RecordBatch:
+            doc_ids = pa.concat_arrays([ids for ids, _, _ in held])
+            tokens = np.concatenate([own for _, own, _ in held])
+            starts = np.concatenate(([0], np.cumsum(np.concatenate([lengths for _, _, lengths in held]))))
             grammar = Grammar.compress(tokens, starts, max(encoder.n_ids, end_id + 1))
             path = new_name(folder, ".tokens")
-            named = np.array([i is not None for i in ids])
             with store.open_output_stream(open_store(path)[1]) as out:
-                out.write(np.array([len(ids)], "<i8").tobytes() + named.astype(np.uint8).tobytes()
-                          + np.array([i or 0 for i in ids], "<i8").tobytes() + grammar.to_bytes())
-            return pd.DataFrame({"part": [part], "shard": [shard], "path": [path], "n_tokens": [len(tokens)]})
-
-        groups = (frame[k:k + _TEXTS_AT_ONCE] for frame in frames for k in range(0, len(frame), _TEXTS_AT_ONCE))
-        for group in groups:
-            for doc_id, encoded in zip(group["doc_id"], encoder.encode(group["text"].tolist())):
-                ids.append(None if pd.isna(doc_id) else int(doc_id))
-                texts.append(encoded + end)
-                held += len(texts[-1]) // 4
-                if held >= shard_tokens:
-                    yield finish()
-                    ids, texts, held, shard = [], [], 0, shard + 1
-        if ids:
+                out.write(np.array([len(doc_ids)], "<i8").tobytes() + doc_ids.is_valid().to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()
+                          + doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes() + grammar.to_bytes())
+            return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "shard": pa.array([shard], pa.int32()),
+                                               "path": [path], "n_tokens": [len(tokens)]})
+
+        for batch in batches:
+            size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+            group = np.cumsum(size) // _BYTES_AT_ONCE
+            for low, high in pairwise([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]):
+                ids, starts = encoder.encode(batch["text"][low:high])
+                tokens = np.insert(ids, starts[1:], end_id)
+                starts = starts + np.arange(len(starts))
+                first = 0
+                while first < high - low:
+                    # A shard ends with the document that fills it.
+                    room = shard_tokens - sum(len(own) for _, own, _ in held)
+                    end = int(np.searchsorted(starts[1:] - starts[first], room)) + 1
+                    full, end = end <= high - low, min(end, high - low)
+                    held.append((batch["doc_id"][low + first:low + end], tokens[starts[first]:starts[end]], np.diff(starts[first:end + 1])))
+                    first = end
+                    if full:
+                        yield finish()
+                        held, shard = [], shard + 1
+        if held:
             yield finish()
 
-    # Ids travel as text: pandas would turn a column with nulls into floating-point numbers.
-    ordered = (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col("doc_id").alias("_key"))
+    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("doc_id").alias("_key"))
                .repartitionByRange("_key").sortWithinPartitions("_key", "text").select("doc_id", "text"))
-    return write_and_read(ordered.mapInPandas(write, "part int, shard int, path string, n_tokens long"), "shards")
+    return write_and_read(ordered.mapInArrow(write, "part int, shard int, path string, n_tokens long"), "shards")
 
 
 def load_shard(path: str) -> tuple[list[int | None], Grammar]:

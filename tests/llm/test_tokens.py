@@ -2,8 +2,10 @@ import base64
 import os
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 from encore.llm.byte_bpe import PATTERN, ByteEncoder, decode_ids, encode_texts
 from encore.llm.jobs import BYTE_VOCABULARY, WORD_TOKENIZER, tokenizer_path
 from encore.llm.repair import Grammar
-from encore.llm.token_files import read_token_files, write_token_files
+from encore.llm.token_files import WordEncoder, read_token_files, write_token_files
 from tests.llm.rows import document_rows, document_table
 
 rng = random.Random(3)
@@ -66,6 +68,25 @@ def test_token_files_round_trip(spark, shard_tokens, tmp_path):
     assert read_token_files(empty).count() == 0
 
 
+def test_distinct_words_reach_the_library_many_at_a_time():
+    with open(tokenizer_path(WORD_TOKENIZER), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    library, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    # Words made up for the test, with capitals, marks and letters that lower-casing cuts in two.
+    words = {"".join(rng.choice("aBcdéßñ東") for _ in range(9)) for _ in range(5000)}
+    texts = [" ".join(sorted(words)), ". ".join(sorted(words)) + "...", "x İİ y\nİ, z1", None]
+    ids, starts = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(starts)] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(given) < len(words) / 10
+
+
 def test_grammar_keeps_sequences_and_finds_ranges():
     values = np.array([1, 1, 1, 1, 1, 2, 3] * 40 + list(range(50)) * 3, np.uint32)
     starts = np.array([0, 0, 5, 100, 280, len(values)])
