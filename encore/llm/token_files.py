@@ -52,6 +52,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # Their strings in a text are ordinary text.
         self.n_ids = self.tokenizer.get_vocab_size(with_added_tokens=True)
         # Where letters and marks are cut apart anyway, a word and its closing marks are learned apart.
+        self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("A") == "a"
         self.closing_marks = None
         if len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a.,")) == 2:
             # Not after letters that become a letter and an accent, which would stay with the marks.
@@ -103,7 +104,10 @@ class WordEncoder:
         if self.closing_marks:
             words = pc.replace_substring_regex(words, self.closing_marks, r"\1 \2")
         words = pc.split_pattern(words, " ")
-        parts = words.flatten().dictionary_encode()
+        parts = words.flatten()
+        if self.lowers:  # Other letters may combine differently once they are lower-case.
+            parts = pc.if_else(pc.string_is_ascii(parts), pc.ascii_lower(parts), parts)
+        parts = parts.dictionary_encode()
         ids, starts = joined(*self._encode_words(parts.dictionary.to_pylist()), parts.indices.to_numpy())
         ids, starts = joined(ids, starts[words.offsets.to_numpy()], of_text.indices.to_numpy())
         return ids, starts[texts.offsets.to_numpy()]
